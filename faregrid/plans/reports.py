@@ -40,9 +40,13 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def searches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored search table of a folder of tables."""
-    return read_searches(spark, table_path(tables_dir, SEARCHES))
+def searches(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
+    """The stored search table of a folder of tables.
+
+    ``heavy`` marks jobs whose work per row is large (pairs, sorts, joins back to offers); their
+    input is spread over all cores when the table is stored in too few splits.
+    """
+    return read_searches(spark, table_path(tables_dir, SEARCHES), spread_small=heavy)
 
 
 # --- scans and expansion ----------------------------------------------------------------------
@@ -55,7 +59,8 @@ def scan_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of stored rows across all days (answered from Parquet row counts)."""
-    return searches(spark, tables_dir).agg(F.count(F.lit(1)).alias("clean_count"))
+    stored = read_searches(spark, table_path(tables_dir, SEARCHES))
+    return stored.agg(F.count(F.lit(1)).alias("clean_count"))
 
 
 def explode_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +95,7 @@ def cheapest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cheapest_price_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every first-rank offer per advertiser and hotel, ties and repeats each kept."""
-    return pricing.cheapest_price_with_ties(flatten.offers(searches(spark, tables_dir)))
+    return pricing.cheapest_price_with_ties(flatten.offers(searches(spark, tables_dir, heavy=True)))
 
 
 def cheapest_offers_first_500(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,12 +105,12 @@ def cheapest_offers_first_500(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rank_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offer with its price rank within advertiser and hotel."""
-    return pricing.rank_offers(flatten.flatten_offers(searches(spark, tables_dir)))
+    return pricing.rank_offers(flatten.flatten_offers(searches(spark, tables_dir, heavy=True)))
 
 
 def cheapest_price_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest price per search day, advertiser and hotel."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["date_of_search"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["date_of_search"])
     return pricing.cheapest_price_per_day(offers)
 
 
@@ -147,7 +152,7 @@ def cheapest_breakfast_per_hotel(spark: SparkSession, tables_dir: str) -> DataFr
 
 def breakfast_prices_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search key, its hotels' cheapest breakfast prices; rows sharing a key merge."""
-    return breakfast.breakfast_prices_grouped(searches(spark, tables_dir))
+    return breakfast.breakfast_prices_grouped(searches(spark, tables_dir, heavy=True))
 
 
 def breakfast_lists_first_100(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,12 +239,12 @@ def user_search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advertiser_win_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser, how often its bid was a hotel's lowest within a search."""
-    return competition.advertiser_win_share(searches(spark, tables_dir))
+    return competition.advertiser_win_share(searches(spark, tables_dir, heavy=True))
 
 
 def price_spread_per_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel, spread between competing advertisers' bids within a search."""
-    return competition.price_spread_per_hotel(searches(spark, tables_dir))
+    return competition.price_spread_per_hotel(searches(spark, tables_dir, heavy=True))
 
 
 def hotel_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +254,7 @@ def hotel_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offers_per_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser, deals, hotels, searches and breakfast share."""
-    return competition.offers_per_advertiser(searches(spark, tables_dir))
+    return competition.offers_per_advertiser(searches(spark, tables_dir, heavy=True))
 
 
 def offer_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +264,7 @@ def offer_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows with exact repeats removed."""
-    return quality.dedupe_searches(searches(spark, tables_dir))
+    return quality.dedupe_searches(searches(spark, tables_dir, heavy=True))
 
 
 def advertiser_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +274,7 @@ def advertiser_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers far below or above their hotel's median price."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["userid", "unix_time"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["userid", "unix_time"])
     return quality.price_outliers(offers)
 
 
@@ -301,22 +306,22 @@ def sample_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_searched_hotel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel pairs listed together in at least five searches."""
-    return graph.co_searched_hotel_pairs(searches(spark, tables_dir))
+    return graph.co_searched_hotel_pairs(searches(spark, tables_dir, heavy=True))
 
 
 def hotel_co_search_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of hotels often searched together."""
-    return graph.hotel_co_search_components(searches(spark, tables_dir))
+    return graph.hotel_co_search_components(searches(spark, tables_dir, heavy=True))
 
 
 def hotel_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotels clustered by price profile."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["date_of_search"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["date_of_search"])
     return learning.hotel_price_clusters(offers)
 
 
 def breakfast_offer_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out quality of a model predicting the breakfast flag of a deal."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["userid", "unix_time"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["userid", "unix_time"])
     _, metrics = learning.breakfast_offer_model(offers)
     return metrics

@@ -33,6 +33,7 @@ from faregrid.schema import (
     DAY,
     DEALS_TYPE,
     HOTELRESULTS,
+    HOTEL_TYPE,
     HOTELRESULTS_TYPE,
     UNIX_TIME,
     USERID,
@@ -51,28 +52,34 @@ DEAL_FIELD_SEP = "\x08"
 NULL_TOKEN = "\\N"
 
 # A number as the text format accepts it: optional sign, digits, optional dot and digits that
-# are cut off. Anything else (padding, exponent, empty) is not a number.
-NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+# are cut off. Anything else (padding, exponent, empty) is not a number. Group 1 is the integral
+# part; it is empty exactly when the text is not a number.
+NUMBER_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]*)?$"
 
 
 def parse_integral(text: Column, type_name: str) -> Column:
     """Lenient integer parse: NULL for anything but the accepted shape or a value out of range."""
-    return F.when(
-        text.rlike(NUMBER_PATTERN), F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast(type_name)
-    )
+    integral = F.regexp_extract(text, NUMBER_PATTERN, 1)
+    return F.when(integral != F.lit(""), integral.try_cast(type_name))
 
 
 def parse_flag(text: Column) -> Column:
     """``true`` or ``false`` in any letter case; anything else is NULL."""
-    lowered = F.lower(text)
-    return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
+    flags = F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False))
+    return F.try_element_at(flags, F.lower(text))
 
 
 def _not_null_token(text: Column) -> Column:
     return F.when(text != F.lit(NULL_TOKEN), text)
 
 
+def _let(value: Column, body, result_type: str) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``, which may use it several times."""
+    return F.aggregate(F.array(value), F.lit(None).cast(result_type), lambda _, v: body(v))
+
+
 def _dedupe_sorted(keyed: Column, key_type: str) -> Column:
+    """From entries sorted by (key, idx), keep each key's first entry, back in line order."""
     previous = F.concat(
         F.array(F.lit(None).cast(f"struct<key:{key_type},idx:int,raw:string>")), keyed
     )
@@ -87,104 +94,126 @@ def _dedupe_sorted(keyed: Column, key_type: str) -> Column:
         ),
     )
     kept = F.filter(marked, lambda z: z["idx"].isNotNull() & z["first"])
-    return F.array_sort(
+    in_line_order = F.array_sort(
         F.transform(
             kept,
             lambda z: F.struct(z["idx"].alias("idx"), z["key"].alias("key"), z["raw"].alias("raw")),
         )
     )
+    return F.transform(
+        in_line_order,
+        lambda z: F.struct(z["key"].alias("key"), z["idx"].alias("idx"), z["raw"].alias("raw")),
+    )
 
 
 def _entries(text: Column, entry_sep: str, kv_sep: str, key_fn, key_type: str) -> Column:
-    """Split a map's text into deduplicated ``struct<idx, key, raw>`` in line order.
+    """Split a map's text into ``struct<key, idx, raw>`` in line order, one entry per key.
 
-    ``raw`` is the whole entry text; the value is what follows the first ``kv_sep``.
+    ``raw`` is the whole entry text; the value is what follows the first ``kv_sep``. Entries
+    whose key is NULL are dropped, and a repeated key keeps its first entry. When the keys are
+    already distinct (the usual case) the entries are used as split; only a map with a repeated
+    key takes the sort-and-compare path, which is O(n log n) in its entries.
     """
-    pieces = F.split(text, entry_sep, -1)
+    entry_type = f"array<struct<key:{key_type},idx:int,raw:string>>"
     entries = F.transform(
-        pieces,
+        F.split(text, entry_sep, -1),
         lambda e, i: F.struct(
             key_fn(F.substring_index(e, kv_sep, 1)).alias("key"),
             i.alias("idx"),
             e.alias("raw"),
         ),
     )
-    keyed = F.array_sort(F.filter(entries, lambda x: x["key"].isNotNull()))
-    return _dedupe_sorted(keyed, key_type)
+
+    def one_per_key(keyed: Column) -> Column:
+        keys = F.transform(keyed, lambda x: x["key"])
+        distinct = F.size(F.array_distinct(keys)) == F.size(keyed)
+        return F.when(distinct, keyed).otherwise(_dedupe_sorted(F.array_sort(keyed), key_type))
+
+    keyed = F.filter(entries, lambda x: x["key"].isNotNull())
+    return _let(keyed, one_per_key, entry_type)
 
 
 def _entry_value(raw: Column, kv_sep: str) -> Column:
     """Text after the first separator, or NULL when the entry has no separator."""
-    parts = F.split(raw, kv_sep, 2)
-    return F.when(F.size(parts) > 1, F.get(parts, 1))
+    return F.get(F.split(raw, kv_sep, 2), 1)
 
 
 def decode_deals(text: Column) -> Column:
     """A deal list: NULL, empty, or deals split on 07 with price and flag split on 08."""
     def deal(d: Column) -> Column:
-        fields = F.split(d, DEAL_FIELD_SEP, -1)
-        return F.when(
-            d != F.lit(NULL_TOKEN),
-            F.struct(
-                parse_integral(F.get(fields, 0), "int").alias("eurocents"),
-                parse_flag(F.get(fields, 1)).alias("breakfast"),
-            ),
+        def fields(f: Column) -> Column:
+            return F.struct(
+                parse_integral(F.get(f, 0), "int").alias("eurocents"),
+                parse_flag(F.get(f, 1)).alias("breakfast"),
+            )
+
+        parsed = _let(F.split(d, DEAL_FIELD_SEP, -1), fields, DEALS_TYPE.elementType.simpleString())
+        return F.when(d != F.lit(NULL_TOKEN), parsed)
+
+    def deals(t: Column) -> Column:
+        return (
+            F.when(t.isNull() | (t == F.lit(NULL_TOKEN)), F.lit(None).cast(DEALS_TYPE))
+            .when(t == F.lit(""), F.array().cast(DEALS_TYPE))
+            .otherwise(F.transform(F.split(t, DEAL_SEP, -1), deal))
         )
 
-    return (
-        F.when(text.isNull() | (text == F.lit(NULL_TOKEN)), F.lit(None).cast(DEALS_TYPE))
-        .when(text == F.lit(""), F.array().cast(DEALS_TYPE))
-        .otherwise(F.transform(F.split(text, DEAL_SEP, -1), deal))
-    )
+    return _let(text, deals, DEALS_TYPE.simpleString())
 
 
 def decode_advertisers(text: Column) -> Column:
     """An advertiser map: names split from deal lists; a NULL-token name drops its entry."""
-    entries = _entries(text, ADVERTISER_SEP, ADVERTISER_KV_SEP, _not_null_token, "string")
-    as_map = F.map_from_entries(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                e["key"].alias("key"),
-                decode_deals(_entry_value(e["raw"], ADVERTISER_KV_SEP)).alias("value"),
-            ),
+    def advertisers(t: Column) -> Column:
+        entries = _entries(t, ADVERTISER_SEP, ADVERTISER_KV_SEP, _not_null_token, "string")
+        as_map = F.map_from_entries(
+            F.transform(
+                entries,
+                lambda e: F.struct(
+                    e["key"].alias("key"),
+                    decode_deals(_entry_value(e["raw"], ADVERTISER_KV_SEP)).alias("value"),
+                ),
+            )
+        )
+        return (
+            F.when(t.isNull() | (t == F.lit(NULL_TOKEN)), F.lit(None).cast(ADVERTISERS_TYPE))
+            .when(t == F.lit(""), F.create_map().cast(ADVERTISERS_TYPE))
+            .otherwise(as_map)
         )
-    )
-    return (
-        F.when(text.isNull() | (text == F.lit(NULL_TOKEN)), F.lit(None).cast(ADVERTISERS_TYPE))
-        .when(text == F.lit(""), F.create_map().cast(ADVERTISERS_TYPE))
-        .otherwise(as_map)
-    )
+
+    return _let(text, advertisers, ADVERTISERS_TYPE.simpleString())
 
 
 def decode_hotel(text: Column) -> Column:
     """The one-field hotel struct; NULL for a missing value or the NULL token."""
-    first_field = F.get(F.split(text, STRUCT_SEP, -1), 0)
-    return F.when(
-        text.isNotNull() & (text != F.lit(NULL_TOKEN)),
-        F.struct(decode_advertisers(first_field).alias("advertisers")),
-    )
+    def hotel(t: Column) -> Column:
+        first_field = F.get(F.split(t, STRUCT_SEP, -1), 0)
+        return F.when(
+            t.isNotNull() & (t != F.lit(NULL_TOKEN)),
+            F.struct(decode_advertisers(first_field).alias("advertisers")),
+        )
+
+    return _let(text, hotel, HOTEL_TYPE.simpleString())
 
 
 def decode_hotelresults(text: Column) -> Column:
     """The hotel map: integer hotel ids to hotel structs, bad ids dropped, first key wins."""
-    entries = _entries(
-        text, HOTEL_SEP, HOTEL_KV_SEP, lambda k: parse_integral(k, "int"), "int"
-    )
-    as_map = F.map_from_entries(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                e["key"].alias("key"),
-                decode_hotel(_entry_value(e["raw"], HOTEL_KV_SEP)).alias("value"),
-            ),
+    def hotels(t: Column) -> Column:
+        entries = _entries(t, HOTEL_SEP, HOTEL_KV_SEP, lambda k: parse_integral(k, "int"), "int")
+        as_map = F.map_from_entries(
+            F.transform(
+                entries,
+                lambda e: F.struct(
+                    e["key"].alias("key"),
+                    decode_hotel(_entry_value(e["raw"], HOTEL_KV_SEP)).alias("value"),
+                ),
+            )
         )
-    )
-    return (
-        F.when(text.isNull() | (text == F.lit(NULL_TOKEN)), F.lit(None).cast(HOTELRESULTS_TYPE))
-        .when(text == F.lit(""), F.create_map().cast(HOTELRESULTS_TYPE))
-        .otherwise(as_map)
-    )
+        return (
+            F.when(t.isNull() | (t == F.lit(NULL_TOKEN)), F.lit(None).cast(HOTELRESULTS_TYPE))
+            .when(t == F.lit(""), F.create_map().cast(HOTELRESULTS_TYPE))
+            .otherwise(as_map)
+        )
+
+    return _let(text, hotels, HOTELRESULTS_TYPE.simpleString())
 
 
 def decode_key_columns(line: Column) -> list[Column]:

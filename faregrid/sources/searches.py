@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 from faregrid.schema import DAY, LINES_SCHEMA, RAW_SEARCH_SCHEMA, SEARCH_SCHEMA
 
 
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster runs at once over that many tasks.
+
+    A small table stored as one file with one row group is read by a single task, which then
+    does all the per-row decoding and nesting work alone. Only such inputs are redistributed
+    (round robin, a cheap shuffle of a small input); an input that already has at least
+    ``min_tasks`` splits, as any large table does, is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -26,12 +42,14 @@ def read_searches(
     first_day: str | None = None,
     last_day: str | None = None,
     days: Iterable[str] | None = None,
+    spread_small: bool = False,
 ) -> DataFrame:
     """Stored searches, all four columns, optionally limited to some days.
 
     Day limits become filters on the partition column, which Spark prunes at planning time on a
     partitioned folder and pushes into the Parquet reader on a single file, so days outside the
-    range are never read.
+    range are never read. With ``spread_small``, an input read by too few tasks is spread
+    after the filters (see :func:`spread`); jobs that do heavy work per row ask for it.
     """
     df = spark.read.schema(SEARCH_SCHEMA).parquet(path)
     if first_day is not None:
@@ -40,17 +58,17 @@ def read_searches(
         df = df.where(F.col(DAY) <= F.lit(last_day))
     if days is not None:
         df = df.where(F.col(DAY).isin(list(days)))
-    return df
+    return spread(df) if spread_small else df
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """A staged batch of decoded searches (user, time and result), malformed rows included."""
-    return spark.read.schema(RAW_SEARCH_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RAW_SEARCH_SCHEMA).parquet(path))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed search lines: file name, line number, arrival time and the raw text."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
 
 
 def stage_view(df: DataFrame, name: str) -> DataFrame:
