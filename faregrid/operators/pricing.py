@@ -20,6 +20,9 @@ PAIR = ["advertiser", "hotelid"]
 # chunks that are spread over tasks before they are expanded.
 EXPANSION_CHUNK = 100_000
 
+# Sort key standing for a NULL price: below every int price.
+NULL_FIRST_KEY = -(2**63)
+
 
 def _null_first_order(price_col: str = "eurocents"):
     """Ordering key that puts a NULL price before every number, as an ascending sort does."""
@@ -69,13 +72,20 @@ def cheapest_price_with_ties(offers: DataFrame) -> DataFrame:
     computed from per-price counts: the first price of each pair and its multiplicity.
     """
     counts = price_counts(offers)
+    # NULL-first ascending order as one long: NULL below every int price. Both aggregates keep
+    # primitive buffers, so the merge stays a hash aggregation.
+    order_key = F.when(F.col("eurocents").isNull(), F.lit(NULL_FIRST_KEY)).otherwise(
+        F.col("eurocents").cast("long")
+    )
     first = counts.groupBy(*PAIR).agg(
-        F.min_by(F.struct("eurocents", "n"), _null_first_order()).alias("first")
+        F.min(order_key).alias("_key"), F.min_by("n", order_key).alias("n")
     )
     firsts = first.select(
         *PAIR,
-        F.col("first.eurocents").alias("cheapest_price"),
-        F.col("first.n").alias("n"),
+        F.when(F.col("_key") != F.lit(NULL_FIRST_KEY), F.col("_key").cast("int")).alias(
+            "cheapest_price"
+        ),
+        "n",
     )
     return expand_counts(firsts, "n", [*PAIR, "cheapest_price"])
 

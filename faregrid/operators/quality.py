@@ -59,17 +59,33 @@ def canonical_result(hotelresults: Column) -> Column:
     return F.array_sort(entries)
 
 
+def result_from_canonical(canonical: Column) -> Column:
+    """The nested result map rebuilt from :func:`canonical_result` (entries in key order)."""
+    def hotel(v: Column) -> Column:
+        return F.when(
+            v.isNotNull(), F.struct(F.map_from_entries(v["advertisers"]).alias("advertisers"))
+        )
+
+    return F.map_from_entries(
+        F.transform(canonical, lambda e: F.struct(e["k"].alias("key"), hotel(e["v"]).alias("value")))
+    )
+
+
 def dedupe_searches(searches: DataFrame) -> DataFrame:
-    """One row per class of exactly equal stored rows, columns from any member.
+    """One row per class of exactly equal stored rows.
 
-    Grouping on the canonical result lets map-side partial aggregation collapse copies before
-    the shuffle, so a value repeated very many times costs one row per task.
+    Rows are grouped on their columns with the result in canonical form, a hash aggregation whose
+    map-side step collapses copies before the shuffle, so a row repeated very many times costs
+    one row per task. The result map is rebuilt from the canonical form: the same entries, in
+    key order.
     """
-    keyed = searches.withColumn("_canon", canonical_result(F.col(HOTELRESULTS)))
-    kept = keyed.groupBy(USERID, UNIX_TIME, DAY, "_canon").agg(
-        F.first(HOTELRESULTS).alias(HOTELRESULTS)
+    keyed = searches.select(
+        USERID, UNIX_TIME, DAY, canonical_result(F.col(HOTELRESULTS)).alias("_canon")
+    )
+    distinct = keyed.distinct()
+    return distinct.select(
+        USERID, UNIX_TIME, result_from_canonical(F.col("_canon")).alias(HOTELRESULTS), DAY
     )
-    return kept.select(USERID, UNIX_TIME, HOTELRESULTS, DAY)
 
 
 def advertiser_entries(searches: DataFrame) -> DataFrame:
