@@ -7,10 +7,10 @@ functions, so only one small row per (contest, advertiser) reaches the aggregati
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.schema import HOTELRESULTS
+from faregrid.schema import DAY, HOTELRESULTS
 
 # Per hotel entry of a result map: hotel id and the array of (advertiser, bid) for advertisers
 # with at least one non-NULL price.
@@ -22,9 +22,11 @@ CONTEST_BIDS_SQL = (
 )
 
 
-def contests(searches: DataFrame) -> DataFrame:
-    """One row per contest with at least one bid: ``hotelid`` and its ``bids`` array."""
-    rows = searches.select(F.inline(F.expr(CONTEST_BIDS_SQL.replace("{m}", HOTELRESULTS))))
+def contests(searches: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per contest with at least one bid: ``keep`` columns, ``hotelid`` and ``bids``."""
+    rows = searches.select(
+        *(keep or []), F.inline(F.expr(CONTEST_BIDS_SQL.replace("{m}", HOTELRESULTS)))
+    )
     return rows.where(F.size("bids") > 0)
 
 
@@ -132,3 +134,62 @@ def offer_null_report(searches: DataFrame) -> DataFrame:
         count_where(lambda d: d.isNull() | d["breakfast"].isNull()).alias("null_flags"),
     )
 
+
+
+def advertiser_daily_coverage(searches: DataFrame) -> DataFrame:
+    """Per day and advertiser spelling: searches listing it, the day's searches, and the share.
+
+    A sudden drop in an advertiser's share flags a broken feed. Each row counts an advertiser
+    once, through the row's distinct advertiser names.
+    """
+    names_per_row = F.array_distinct(
+        F.flatten(F.transform(F.map_values(HOTELRESULTS), lambda h: F.coalesce(
+            F.map_keys(h["advertisers"]), F.array().cast("array<string>"))))
+    )
+    listed = (
+        searches.select(DAY, F.explode(names_per_row).alias("advertiser"))
+        .groupBy(DAY, "advertiser")
+        .agg(F.count(F.lit(1)).alias("searches"))
+    )
+    per_day = searches.groupBy(DAY).agg(F.count(F.lit(1)).alias("day_searches"))
+    joined = listed.join(per_day, on=DAY, how="inner")
+    return joined.select(
+        DAY,
+        "advertiser",
+        "searches",
+        "day_searches",
+        (F.col("searches") / F.col("day_searches")).cast("double").alias("share"),
+    )
+
+
+def hotel_daily_price_index(searches: DataFrame) -> DataFrame:
+    """Per day and hotel, the best price a search showed: contests, median, lowest and highest.
+
+    Each contest (hotel entry of a search with a priced deal) contributes its lowest bid. The
+    median is the ceil(n/2)-th smallest of the day's n contest prices, found by a running total
+    over distinct prices, so a popular hotel's contests are never sorted in one task.
+    """
+    lows = contests(searches, keep=[DAY]).select(
+        DAY, "hotelid", F.array_min(F.transform("bids", lambda b: b["bid"])).alias("low")
+    )
+    counts = lows.groupBy(DAY, "hotelid", "low").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(DAY, "hotelid")
+    running = group.orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = counts.select(
+        DAY,
+        "hotelid",
+        "low",
+        F.sum("n").over(running).alias("_upto"),
+        F.sum("n").over(group).alias("contests"),
+    )
+    return (
+        cumulative.groupBy(DAY, "hotelid")
+        .agg(
+            F.first("contests").alias("contests"),
+            F.min(F.when(F.col("_upto") >= F.ceil(F.col("contests") / 2), F.col("low"))).alias(
+                "median_best_price"
+            ),
+            F.min("low").alias("lowest_best_price"),
+            F.max("low").alias("highest_best_price"),
+        )
+    )

@@ -1,8 +1,8 @@
 """Loading landed search lines and staged batches into the day-partitioned search table.
 
-The stored table is a folder of Parquet files partitioned by ``date_of_search``. Writes never
-shuffle by day: each task writes the days its rows fall on, so one busy day is written by many
-tasks instead of one. Counts are taken from Parquet metadata (row counts of the input and of the
+The stored table is a folder of Parquet files partitioned by ``date_of_search``. Writes
+rebalance rows by day (see :func:`_by_day`), so files are few and well sized and a busy day is
+still written by many tasks. Counts are taken from Parquet metadata (row counts of the input and of the
 written table), so they need no second pass over the data and stay exact when tasks are retried.
 """
 
@@ -44,9 +44,19 @@ class IngestCounts:
     clean_count: int
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Group rows by day for writing, with balanced, well-sized output files.
+
+    The rebalance hint shuffles rows by day; adaptive execution then merges small days into
+    fewer tasks and splits a busy day over several, so each day gets a few files of the advisory
+    size instead of one file per input task, and no day is written by a single task.
+    """
+    return rows.hint("rebalance", DAY)
+
+
 def write_searches(clean_with_day: DataFrame, table_dir: str, mode: str = "overwrite") -> None:
     """Write searches partitioned by day. ``overwrite`` replaces the whole table."""
-    clean_with_day.write.mode(mode).partitionBy(DAY).parquet(table_dir)
+    _by_day(clean_with_day).write.mode(mode).partitionBy(DAY).parquet(table_dir)
 
 
 def replace_days(batch_with_day: DataFrame, table_dir: str) -> None:
@@ -56,7 +66,8 @@ def replace_days(batch_with_day: DataFrame, table_dir: str) -> None:
     the session's overwrite mode.
     """
     (
-        batch_with_day.write.mode("overwrite")
+        _by_day(batch_with_day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
         .parquet(table_dir)

@@ -278,6 +278,16 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_outliers(offers)
 
 
+def advertiser_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and advertiser, the share of searches listing it."""
+    return competition.advertiser_daily_coverage(searches(spark, tables_dir))
+
+
+def hotel_daily_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and hotel, the median, lowest and highest best price shown by searches."""
+    return competition.hotel_daily_price_index(searches(spark, tables_dir, heavy=True))
+
+
 # --- approximate ------------------------------------------------------------------------------
 
 
