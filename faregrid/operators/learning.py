@@ -1,7 +1,8 @@
 """Models over offers: a breakfast classifier and hotel price-profile clusters.
 
 Both train with Spark ML estimators, which run distributed over the offer table; features are
-built with DataFrame expressions and aggregations, never on the driver.
+built with DataFrame expressions and aggregations, never on the driver. Feature tables are
+persisted while a model is fitted, since fitting, scoring and counting each pass over them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,30 +50,40 @@ def breakfast_offer_model(flat: DataFrame, test_percent: int = 20, seed: int = 7
     Metrics (one row each): training and held-out offers, held-out area under the ROC curve,
     held-out accuracy, and the accuracy of always guessing the majority class.
     """
-    data = breakfast_training_set(flat).withColumn("_test", _holdout_flag(test_percent))
-    train = data.where(~F.col("_test"))
-    test = data.where(F.col("_test"))
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="advertiser", outputCol="advertiser_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["advertiser_ix"], outputCols=["advertiser_vec"]),
-            VectorAssembler(
-                inputCols=["advertiser_vec", "log_price", "price_ratio"], outputCol="features"
-            ),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
+    data = (
+        breakfast_training_set(flat)
+        .select("advertiser", "log_price", "price_ratio", "label",
+                _holdout_flag(test_percent).alias("_test"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        scored
-    )
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("positive_rate"),
-    ).first()
-    train_rows = train.count()
+    try:
+        train = data.where(~F.col("_test"))
+        test = data.where(F.col("_test"))
+        pipeline = Pipeline(
+            stages=[
+                StringIndexer(inputCol="advertiser", outputCol="advertiser_ix", handleInvalid="keep"),
+                OneHotEncoder(inputCols=["advertiser_ix"], outputCols=["advertiser_vec"]),
+                VectorAssembler(
+                    inputCols=["advertiser_vec", "log_price", "price_ratio"], outputCol="features"
+                ),
+                LogisticRegression(
+                    featuresCol="features", labelCol="label", maxIter=30, regParam=0.01
+                ),
+            ]
+        )
+        model = pipeline.fit(train)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(
+            labelCol="label", metricName="areaUnderROC"
+        ).evaluate(scored)
+        stats = scored.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg("label").alias("positive_rate"),
+        ).first()
+        train_rows = train.count()
+    finally:
+        data.unpersist()
     spark: SparkSession = flat.sparkSession
     positive = stats["positive_rate"] or 0.0
     metrics = spark.createDataFrame(
@@ -116,7 +128,7 @@ def hotel_price_profiles(flat: DataFrame) -> DataFrame:
 
 def hotel_price_clusters(flat: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
     """Cluster hotels by standardised price profile with k-means; one row per hotel."""
-    profiles = hotel_price_profiles(flat)
+    profiles = hotel_price_profiles(flat).persist(StorageLevel.MEMORY_AND_DISK)
     features = ["log_mean_price", "log_price_range", "log_advertisers", "breakfast_rate",
                 "day_volatility"]
     pipeline = Pipeline(
@@ -126,7 +138,11 @@ def hotel_price_clusters(flat: DataFrame, k: int = 8, seed: int = 11) -> DataFra
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
         ]
     )
-    model = pipeline.fit(profiles)
-    return model.transform(profiles).select(
-        "hotelid", F.col("cluster").cast("int").alias("cluster"), "median_price", *features
-    )
+    try:
+        model = pipeline.fit(profiles)
+        clustered = model.transform(profiles).select(
+            "hotelid", F.col("cluster").cast("int").alias("cluster"), "median_price", *features
+        ).checkpoint()
+    finally:
+        profiles.unpersist()
+    return clustered

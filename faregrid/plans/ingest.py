@@ -23,6 +23,7 @@ from faregrid.schema import (
     USERID,
 )
 from faregrid.session import SECONDS_PER_DAY, day_start_seconds, fresh_dir, search_day
+from faregrid.sources import nested_text
 from faregrid.sources.nested_text import decode_key_columns, decode_lines
 from faregrid.sources.searches import (
     read_lines,
@@ -104,6 +105,15 @@ def append_lines(lines: DataFrame, table_dir: str) -> None:
     decode_lines(lines, keep=[]).write.mode("append").parquet(table_dir)
 
 
+def append_text_files(spark: SparkSession, table_dir: str, *paths: str) -> None:
+    """Append the rows of delimited text files to a staging table, unvalidated.
+
+    The files are read where they are (nothing is moved or deleted) and decoded in the read's
+    tasks; every line becomes a row, malformed ones included.
+    """
+    nested_text.read_nested_text(spark, *paths).write.mode("append").parquet(table_dir)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines the loader rejects, with the reason: ``no_user``, ``no_time`` or ``no_user_no_time``.
 

@@ -1,9 +1,7 @@
 """Decoding delimited search lines, and writing tables back as text."""
 
 import string
-from collections import Counter
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

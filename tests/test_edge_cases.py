@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from faregrid.functions.breakfast import register_sql_function
 from faregrid.operators import activity, breakfast, flatten, pricing

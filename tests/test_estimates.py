@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from faregrid.operators import approx, flatten, graph, learning
+from faregrid.operators import flatten, graph
 from faregrid.plans import reports
 
 

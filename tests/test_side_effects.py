@@ -91,3 +91,29 @@ def test_nightly_reports_rerun_replaces(spark, small_dir):
         ["raw", "clean", "cheapest_price", "cheapest_price_with_ties",
          "breakfast_prices_grouped", "breakfast_prices_rowlocal"]
     )
+
+
+def test_append_text_files_reads_files_in_place(spark, small_dir):
+    import glob
+
+    from faregrid.sources import nested_text
+
+    stored = read_searches(spark, table_path(small_dir, "search_results"))
+    text_dir = fresh_dir(spark, "text-files")
+    nested_text.write_nested_text(stored, text_dir)
+    files = sorted(glob.glob(f"{text_dir}/date_of_search=*/part-*"))
+    table = fresh_dir(spark, "append-text")
+    staged = read_staging(spark, table_path(small_dir, "search_staging"))
+    staged.write.parquet(table)
+    ingest.append_text_files(spark, table, *files)
+    assert sorted(glob.glob(f"{text_dir}/date_of_search=*/part-*")) == files
+    after = read_staging(spark, table)
+    assert after.count() == staged.count() + stored.count()
+    decoded = nested_text.read_nested_text(spark, *files)
+
+    def staged_rows(df):
+        return multiset(
+            df.select("userid", "unix_time", canonical_result(F.col("hotelresults"))).collect()
+        )
+
+    assert staged_rows(after) == staged_rows(staged) + staged_rows(decoded)
