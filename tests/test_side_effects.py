@@ -117,3 +117,18 @@ def test_append_text_files_reads_files_in_place(spark, small_dir):
         )
 
     assert staged_rows(after) == staged_rows(staged) + staged_rows(decoded)
+
+
+def test_nightly_command_writes_table_and_reports(spark, small_dir, capsys):
+    import os
+
+    from faregrid.plans import nightly
+
+    out = fresh_dir(spark, "nightly-cli")
+    nightly.main(["--lines", table_path(small_dir, "search_lines"), "--out", out,
+                  "--table", "faregrid_cli.search_results"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == {"raw", "clean", "cheapest_price", "cheapest_price_with_ties",
+                            "breakfast_prices_grouped", "breakfast_prices_rowlocal"}
+    assert os.path.isdir(f"{out}/cheapest_price")
+    assert spark.table("faregrid_cli.search_results").count() == int(printed["clean"])
