@@ -33,9 +33,26 @@ def read_latest(
     ``schema`` is the DDL of the aggregate's columns (without the batch column).
     """
     full_schema = f"{schema}, {BATCH_COLUMN} bigint"
+    if not folder_exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
     changes = spark.read.schema(full_schema).parquet(out_dir)
     value_cols = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), F.col(BATCH_COLUMN)).alias("_v")
     )
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows committed by a file sink (its metadata log lists the committed files)."""
+    if not folder_exists(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir)
