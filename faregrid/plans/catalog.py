@@ -34,6 +34,12 @@ def create_search_table(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
+def refresh_search_table(spark: SparkSession, table: str) -> None:
+    """Pick up days added or replaced at the table's location by path-level writes."""
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def drop_search_table(spark: SparkSession, table: str) -> None:
     """Drop the catalog entry if it exists. The table is external: its files stay in place."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")

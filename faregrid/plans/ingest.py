@@ -55,9 +55,16 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DAY)
 
 
-def write_searches(clean_with_day: DataFrame, table_dir: str, mode: str = "overwrite") -> None:
-    """Write searches partitioned by day. ``overwrite`` replaces the whole table."""
-    _by_day(clean_with_day).write.mode(mode).partitionBy(DAY).parquet(table_dir)
+def write_searches(
+    clean_with_day: DataFrame, table_dir: str, mode: str = "overwrite", rebalance: bool = True
+) -> None:
+    """Write searches partitioned by day. ``overwrite`` replaces the whole table.
+
+    Without ``rebalance`` there is no shuffle: each task writes the days its rows fall on, which
+    is cheaper when input files already hold one day each, at the price of more, smaller files.
+    """
+    rows = _by_day(clean_with_day) if rebalance else clean_with_day
+    rows.write.mode(mode).partitionBy(DAY).parquet(table_dir)
 
 
 def replace_days(batch_with_day: DataFrame, table_dir: str) -> None:
