@@ -36,9 +36,19 @@ HOTEL_BREAKFAST_MINIMA_SQL = (
     "'price', array_min(transform(h.deals, d -> d.eurocents))))"
 )
 
-# The row's list: per-hotel minima sorted by hotel id, NULL minima dropped; empty when none.
+# The row's list: per hotel, the lowest non-NULL breakfast price (NULL when it has none), sorted
+# by hotel id, NULLs dropped; empty when no hotel has a priced breakfast deal.
 BREAKFAST_PRICE_LIST_SQL = (
-    "array_compact(transform(array_sort(" + HOTEL_BREAKFAST_MINIMA_SQL + "), x -> x.price))"
+    "array_compact(transform(array_sort(transform(map_entries({m}), e -> named_struct("
+    "'hotelid', e.key, 'price', array_min(transform(filter("
+    "flatten(array_compact(map_values(e.value.advertisers))), d -> d.breakfast), "
+    "d -> d.eurocents))))), x -> x.price))"
+)
+
+# Whether a result map ``{m}`` lists any deal with breakfast and a price; stops at the first.
+HAS_PRICED_BREAKFAST_SQL = (
+    "exists(map_values({m}), h -> exists(flatten(array_compact(map_values(h.advertisers))), "
+    "d -> d.breakfast AND d.eurocents IS NOT NULL))"
 )
 
 # The list, or NULL when it is empty. The list is evaluated once: it is wrapped in a one-element
@@ -57,6 +67,11 @@ def hotel_breakfast_minima(column: str = "hotelresults") -> Column:
     return F.expr(_sql_for(HOTEL_BREAKFAST_MINIMA_SQL, column))
 
 
+def has_priced_breakfast(column: str = "hotelresults") -> Column:
+    """True when the row lists a breakfast deal with a price; NULL for a NULL result."""
+    return F.expr(_sql_for(HAS_PRICED_BREAKFAST_SQL, column))
+
+
 def breakfast_price_list(column: str = "hotelresults") -> Column:
     """The row's breakfast price list; empty (not NULL) when no hotel has a priced breakfast."""
     return F.expr(_sql_for(BREAKFAST_PRICE_LIST_SQL, column))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.functions.breakfast import (
-    breakfast_price_list,
     cheapest_prices_per_hotel_breakfast,
+    has_priced_breakfast,
     hotel_breakfast_minima,
     nonempty_breakfast_price_list,
 )
@@ -103,7 +103,7 @@ def breakfast_premium(offers: DataFrame) -> DataFrame:
 
 def daily_breakfast_availability(searches: DataFrame) -> DataFrame:
     """Per day, searches and how many of them list at least one priced breakfast deal."""
-    has_priced = F.size(breakfast_price_list(HOTELRESULTS)) > 0
+    has_priced = has_priced_breakfast(HOTELRESULTS)
     daily = searches.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.coalesce(has_priced, F.lit(False))).alias("with_breakfast"),
