@@ -1,5 +1,7 @@
 """Small hand-built search rows for edge cases, with the expected answers worked out by hand.
 
+The users, times, hotels, advertisers and prices are made up for the tests.
+
 ``hotelresults`` is written ``{hotelid: {advertiser: [(eurocents, breakfast)]}}``; ``None`` is NULL.
 """
 

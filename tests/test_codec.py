@@ -14,7 +14,8 @@ from faregrid.schema import RAW_SEARCH_SCHEMA
 from faregrid.sources import nested_text
 from fixtures import to_nested
 
-# Malformed and well-formed lines with the rows they decode to (notation of fixtures.py).
+# Malformed and well-formed lines with the rows they decode to (notation of fixtures.py). The
+# lines, users and advertiser names are made up for the test; the corruption is deliberate.
 LINES = [
     ("", ("", None, None)),
     ("u", ("u", None, None)),

@@ -1,5 +1,7 @@
 """Exact-duplicate removal against a brute-force grouping of the rows in Python."""
 
+# Searches built here are made up for the test.
+
 from collections import Counter
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """The main reports on hand-built rows covering NULLs, empties, ties and repeated keys."""
 
+# Searches built here are made up for the test.
+
 from collections import Counter
 
 import pytest

@@ -1,5 +1,7 @@
 """Laws relating the reports, on generated searches."""
 
+# Searches built here are made up for the test.
+
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
