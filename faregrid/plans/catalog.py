@@ -3,7 +3,7 @@
 Loading writes Parquet files by day to a location; this module names that location as a catalog
 table partitioned by ``date_of_search`` (creating the database if it is missing), drops it, and
 runs the four price reports as SQL over it. The SQL uses lateral views over the nested result,
-so existing Hive-style queries over this table run unchanged on Spark SQL.
+so existing lateral-view queries over this table run unchanged on Spark SQL.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""DuckDB statements that state what some reports return, used to test them.
+"""DuckDB statements of the expected result of some reports, used to test them.
 
 Each ``<report>.sql`` file in this folder is one statement over the tables registered as views
 under their names (``search_results``, ``search_staging``, ``search_lines``). They work on the
@@ -17,6 +17,6 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement of report ``name``."""
     return (_HERE / f"{name}.sql").read_text()
