@@ -24,11 +24,6 @@ EXPANSION_CHUNK = 100_000
 NULL_FIRST_KEY = -(2**63)
 
 
-def _null_first_order(price_col: str = "eurocents"):
-    """Ordering key that puts a NULL price before every number, as an ascending sort does."""
-    return F.struct(F.col(price_col).isNotNull(), F.col(price_col))
-
-
 def cheapest_price(offers: DataFrame) -> DataFrame:
     """Lowest non-NULL price per (advertiser, hotelid); NULL when every price of a pair is NULL."""
     return offers.groupBy(*PAIR).agg(F.min("eurocents").alias("cheapest_price"))
