@@ -35,8 +35,10 @@ def top_by_count(counts: DataFrame, key: str, count_col: str, k: int) -> DataFra
     ``rank`` is 1 plus the number of keys with a strictly larger count. No global sort of all
     keys is needed: the k-th largest count comes from a distributed top-k (each task keeps k
     values), and ranks come from the number of keys per distinct count above that cut, a table
-    of at most k + 1 rows.
+    of at most k rows. The counts (one row per key) are checkpointed to the shared folder first,
+    so the table behind them is scanned once.
     """
+    counts = counts.checkpoint()
     top_counts = counts.select(count_col).orderBy(F.col(count_col).desc()).limit(k)
     cut_row = top_counts.agg(F.min(count_col).alias("cut")).first()
     if cut_row is None or cut_row["cut"] is None:
