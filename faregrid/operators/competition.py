@@ -7,9 +7,10 @@ functions, so only one small row per (contest, advertiser) reaches the aggregati
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregrid.functions.arrays import let
 from faregrid.schema import DAY, HOTELRESULTS
 
 # Per hotel entry of a result map: hotel id and the array of (advertiser, bid) for advertisers
@@ -75,34 +76,73 @@ def hotel_price_stats(offers: DataFrame) -> DataFrame:
     )
 
 
+ADVERTISER_RECORD = (
+    "struct<advertiser:string,hotelid:int,deals:bigint,with_breakfast:bigint,flagged:bigint,"
+    "search:int>"
+)
+
+
+def _advertiser_records(hotelresults: Column) -> Column:
+    """Per row: one record per advertiser entry, plus one per distinct advertiser name.
+
+    Entry records carry the hotel and deal counts; name records (``search`` = 1) count the row
+    once for each advertiser it lists. Both kinds share one type so one aggregation reads them.
+    """
+    def entry(h: Column, a: Column) -> Column:
+        deals = a["value"]
+        return F.struct(
+            a["key"].alias("advertiser"),
+            h["key"].alias("hotelid"),
+            F.coalesce(F.size(deals), F.lit(0)).cast("long").alias("deals"),
+            F.coalesce(F.size(F.filter(deals, lambda d: d["breakfast"])), F.lit(0))
+            .cast("long").alias("with_breakfast"),
+            F.coalesce(F.size(F.filter(deals, lambda d: d["breakfast"].isNotNull())), F.lit(0))
+            .cast("long").alias("flagged"),
+            F.lit(0).alias("search"),
+        )
+
+    entries = F.flatten(F.transform(
+        F.map_entries(hotelresults),
+        lambda h: F.transform(
+            F.coalesce(
+                F.map_entries(h["value"]["advertisers"]),
+                F.array().cast("array<struct<key:string,value:array<struct<eurocents:int,breakfast:boolean>>>>"),
+            ),
+            lambda a: entry(h, a),
+        ),
+    ))
+
+    def with_names(records: Column) -> Column:
+        names = F.array_distinct(F.transform(records, lambda r: r["advertiser"]))
+        name_records = F.transform(names, lambda n: F.struct(
+            n.alias("advertiser"),
+            F.lit(None).cast("int").alias("hotelid"),
+            F.lit(0).cast("long").alias("deals"),
+            F.lit(0).cast("long").alias("with_breakfast"),
+            F.lit(0).cast("long").alias("flagged"),
+            F.lit(1).alias("search"),
+        ))
+        return F.concat(records, name_records)
+
+    return let(entries, with_names, f"array<{ADVERTISER_RECORD}>")
+
+
 def offers_per_advertiser(searches: DataFrame) -> DataFrame:
     """Per advertiser: deals, distinct hotels, searches it appears in, and its breakfast share.
 
-    Deal counts come from each advertiser entry's list without expanding deals; searches count
-    an advertiser once per row through the row's distinct advertiser names.
+    One pass over the table: each row yields its advertiser entries and its distinct advertiser
+    names as records of one shape, and a single aggregation per advertiser reads both. Deal counts
+    come from the list sizes, without expanding deals.
     """
-    entries = searches.select(
-        F.explode(HOTELRESULTS).alias("hotelid", "hotel")
-    ).select("hotelid", F.explode("hotel.advertisers").alias("advertiser", "deals"))
-    deal_stats = entries.groupBy("advertiser").agg(
-        F.sum(F.coalesce(F.size("deals"), F.lit(0))).cast("long").alias("offers"),
+    records = searches.select(F.inline(_advertiser_records(F.col(HOTELRESULTS))))
+    totals = records.groupBy("advertiser").agg(
+        F.sum("deals").alias("offers"),
         F.countDistinct("hotelid").alias("hotels"),
-        F.sum(F.size(F.filter("deals", lambda d: d["breakfast"]))).cast("long").alias("_true"),
-        F.sum(F.size(F.filter("deals", lambda d: d["breakfast"].isNotNull()))).cast("long").alias(
-            "_flagged"
-        ),
-    )
-    names_per_row = F.array_distinct(
-        F.flatten(F.transform(F.map_values(HOTELRESULTS), lambda h: F.coalesce(
-            F.map_keys(h["advertisers"]), F.array().cast("array<string>"))))
-    )
-    row_counts = (
-        searches.select(F.explode(names_per_row).alias("advertiser"))
-        .groupBy("advertiser")
-        .agg(F.count(F.lit(1)).alias("searches"))
+        F.sum("search").cast("long").alias("searches"),
+        F.sum("with_breakfast").alias("_true"),
+        F.sum("flagged").alias("_flagged"),
     )
-    joined = deal_stats.join(row_counts, on="advertiser", how="inner")
-    return joined.select(
+    return totals.select(
         "advertiser",
         "offers",
         "hotels",

@@ -43,25 +43,22 @@ def price_counts(offers: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def expand_counts(counted: DataFrame, count_col: str, columns: list[str]) -> DataFrame:
     """Turn rows carrying a multiplicity back into that many copies of ``columns``.
 
-    Counts up to ``EXPANSION_CHUNK`` expand where they are. Larger counts are cut into chunks of
-    at most ``EXPANSION_CHUNK`` copies, and the (few, small) chunk rows are redistributed before
-    expansion, so a huge tie group is produced by many tasks.
+    Counts are cut into chunks of at most ``EXPANSION_CHUNK`` copies and the (small) chunk rows
+    are redistributed before expansion, so a huge tie group is produced by many tasks. The counts
+    are computed once: one path serves every count, with no branching of the plan.
     """
     chunk = F.lit(EXPANSION_CHUNK).cast("long")
     n = F.col(count_col).cast("long")
-    small = counted.where(n <= chunk).select(
-        *columns, F.explode(F.array_repeat(F.lit(True), n.cast("int"))).alias("_copy")
-    )
-    chunks = counted.where(n > chunk).select(
+    chunks = counted.select(
         *columns,
         n.alias("_n"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk))).alias("_chunk"),
     )
+    spread = chunks.repartition(*columns, "_chunk")
     size = F.least(chunk, F.col("_n") - F.col("_chunk") * chunk).cast("int")
-    large = chunks.repartition(*columns, "_chunk").select(
-        *columns, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")
+    return spread.select(*columns, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop(
+        "_copy"
     )
-    return small.unionByName(large).drop("_copy")
 
 
 def cheapest_price_with_ties(offers: DataFrame) -> DataFrame:

@@ -195,8 +195,8 @@ def clean_batch(staged: DataFrame) -> DataFrame:
 def redelivery_day_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Per day of a re-delivered batch: rows stored now and rows arriving."""
     delivered = clean_batch(staged).groupBy(DAY).agg(F.count(F.lit(1)).alias("delivered_rows"))
-    stored_days = stored.join(delivered.select(DAY), on=DAY, how="left_semi")
-    stored_counts = stored_days.groupBy(DAY).agg(F.count(F.lit(1)).alias("stored_rows"))
+    # Rows per stored day need only the day column (the partition value) and row counts.
+    stored_counts = stored.groupBy(DAY).agg(F.count(F.lit(1)).alias("stored_rows"))
     joined = delivered.join(stored_counts, on=DAY, how="left")
     return joined.select(
         DAY, F.coalesce(F.col("stored_rows"), F.lit(0)).alias("stored_rows"), "delivered_rows"

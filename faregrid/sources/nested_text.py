@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.functions.arrays import let
 from faregrid.schema import (
     ADVERTISERS_TYPE,
     DAY,
@@ -73,11 +74,6 @@ def _not_null_token(text: Column) -> Column:
     return F.when(text != F.lit(NULL_TOKEN), text)
 
 
-def _let(value: Column, body, result_type: str) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``, which may use it several times."""
-    return F.aggregate(F.array(value), F.lit(None).cast(result_type), lambda _, v: body(v))
-
-
 def _dedupe_sorted(keyed: Column, key_type: str) -> Column:
     """From entries sorted by (key, idx), keep each key's first entry, back in line order."""
     previous = F.concat(
@@ -130,7 +126,7 @@ def _entries(text: Column, entry_sep: str, kv_sep: str, key_fn, key_type: str) -
         return F.when(distinct, keyed).otherwise(_dedupe_sorted(F.array_sort(keyed), key_type))
 
     keyed = F.filter(entries, lambda x: x["key"].isNotNull())
-    return _let(keyed, one_per_key, entry_type)
+    return let(keyed, one_per_key, entry_type)
 
 
 def _entry_value(raw: Column, kv_sep: str) -> Column:
@@ -147,7 +143,7 @@ def decode_deals(text: Column) -> Column:
                 parse_flag(F.get(f, 1)).alias("breakfast"),
             )
 
-        parsed = _let(F.split(d, DEAL_FIELD_SEP, -1), fields, DEALS_TYPE.elementType.simpleString())
+        parsed = let(F.split(d, DEAL_FIELD_SEP, -1), fields, DEALS_TYPE.elementType.simpleString())
         return F.when(d != F.lit(NULL_TOKEN), parsed)
 
     def deals(t: Column) -> Column:
@@ -157,7 +153,7 @@ def decode_deals(text: Column) -> Column:
             .otherwise(F.transform(F.split(t, DEAL_SEP, -1), deal))
         )
 
-    return _let(text, deals, DEALS_TYPE.simpleString())
+    return let(text, deals, DEALS_TYPE.simpleString())
 
 
 def decode_advertisers(text: Column) -> Column:
@@ -179,7 +175,7 @@ def decode_advertisers(text: Column) -> Column:
             .otherwise(as_map)
         )
 
-    return _let(text, advertisers, ADVERTISERS_TYPE.simpleString())
+    return let(text, advertisers, ADVERTISERS_TYPE.simpleString())
 
 
 def decode_hotel(text: Column) -> Column:
@@ -191,7 +187,7 @@ def decode_hotel(text: Column) -> Column:
             F.struct(decode_advertisers(first_field).alias("advertisers")),
         )
 
-    return _let(text, hotel, HOTEL_TYPE.simpleString())
+    return let(text, hotel, HOTEL_TYPE.simpleString())
 
 
 def decode_hotelresults(text: Column) -> Column:
@@ -213,7 +209,7 @@ def decode_hotelresults(text: Column) -> Column:
             .otherwise(as_map)
         )
 
-    return _let(text, hotels, HOTELRESULTS_TYPE.simpleString())
+    return let(text, hotels, HOTELRESULTS_TYPE.simpleString())
 
 
 def decode_key_columns(line: Column) -> list[Column]:
