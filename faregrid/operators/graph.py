@@ -46,24 +46,25 @@ def connected_components(
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = both_ways.join(labels, both_ways["src"] == labels["id"]).select(
-            both_ways["dst"].alias("id"), labels["label"]
+            both_ways["dst"].alias("id"), labels["label"], F.lit(False).alias("own")
+        )
+        own = labels.select("id", "label", F.lit(True).alias("own"))
+        smallest = own.unionByName(offered).groupBy("id").agg(
+            F.min("label").alias("label"),
+            F.min(F.when(F.col("own"), F.col("label"))).alias("previous"),
         )
-        smallest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         target = smallest.select(F.col("id").alias("_id"), F.col("label").alias("_label"))
         jumped = (
             smallest.join(target, smallest["label"] == target["_id"])
-            .select(smallest["id"], F.least(smallest["label"], target["_label"]).alias("label"))
+            .select(
+                smallest["id"],
+                F.least(smallest["label"], target["_label"]).alias("label"),
+                smallest["previous"],
+            )
             .checkpoint()
         )
-        previous = labels.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        changed = (
-            jumped.join(previous, jumped["id"] == previous["_pid"])
-            .where(F.col("label") != F.col("_plabel"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") < F.col("previous")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
