@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.functions.arrays import let
 from faregrid.schema import HOTELRESULTS
 
-# Pairs of hotel ids in one search, smaller id first. A search lists a bounded page of hotels,
-# so the pairs of one row are bounded by that page, and equal pairs are combined map-side.
-ROW_PAIRS_SQL = (
-    "flatten(transform(array_sort(map_keys(`{m}`)), (a, i) -> "
-    "transform(slice(array_sort(map_keys(`{m}`)), i + 2, size(`{m}`)), "
-    "b -> named_struct('hotel_a', a, 'hotel_b', b))))"
-)
+PAIR_TYPE = "array<struct<hotel_a:int,hotel_b:int>>"
+
+
+def row_hotel_pairs(hotelresults: Column) -> Column:
+    """Pairs of distinct hotel ids listed by one search, smaller id first.
+
+    The row's keys are sorted once; each key is paired with the keys after it. A search lists a
+    bounded page of hotels, so the pairs of one row are bounded by that page, and equal pairs
+    from different rows are combined map-side before any shuffle.
+    """
+    def pairs(keys):
+        return F.flatten(F.transform(
+            keys,
+            lambda a, i: F.transform(
+                F.slice(keys, i + 2, F.size(keys)),
+                lambda b: F.struct(a.alias("hotel_a"), b.alias("hotel_b")),
+            ),
+        ))
+
+    return let(F.array_sort(F.map_keys(hotelresults)), pairs, PAIR_TYPE)
 
 
 def hotel_pair_counts(searches: DataFrame) -> DataFrame:
     """For every unordered pair of distinct hotels, the number of stored rows listing both."""
     pairs = searches.where(F.size(HOTELRESULTS) > 1).select(
-        F.inline(F.expr(ROW_PAIRS_SQL.replace("{m}", HOTELRESULTS)))
+        F.inline(row_hotel_pairs(F.col(HOTELRESULTS)))
     )
     return pairs.groupBy("hotel_a", "hotel_b").agg(F.count(F.lit(1)).alias("searches"))
 
