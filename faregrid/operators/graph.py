@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faregrid.functions.arrays import let
 from faregrid.schema import HOTELRESULTS
+from faregrid.session import written
 
 PAIR_TYPE = "array<struct<hotel_a:int,hotel_b:int>>"
 
@@ -43,46 +44,58 @@ def co_searched_hotel_pairs(searches: DataFrame, min_searches: int = 5) -> DataF
     return hotel_pair_counts(searches).where(F.col("searches") >= min_searches)
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Each round every
-    node takes the smallest label among itself and its neighbours, then jumps to its label's
-    label, which halves path lengths; rounds stop when no label changes. Labels are checkpointed
-    to the shared checkpoint folder every round, so the lineage stays short and a lost executor
-    costs at most one round.
+    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected). Each round gives
+    the nodes new random priorities, moves every node onto the first of itself and its neighbours,
+    and keeps the edges that still join different nodes. About half of the nodes go in a round,
+    however long the paths are, and the rounds end when no edge is left. The moves are then
+    followed backwards, from the few last nodes to all. Each round's tables are written to the
+    shared folder.
     """
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels, both_ways["src"] == labels["id"]).select(
-            both_ways["dst"].alias("id"), labels["label"], F.lit(False).alias("own")
+    links = written(_between_different_nodes(edges, "src", "dst"), "links")
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        priority = F.xxhash64("dst", F.lit(len(moves)))
+        nearest = (
+            links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .groupBy("src")
+            .agg(F.min_by("dst", priority).alias("first"), F.min(priority).alias("priority"))
         )
-        own = labels.select("id", "label", F.lit(True).alias("own"))
-        smallest = own.unionByName(offered).groupBy("id").agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("own"), F.col("label"))).alias("previous"),
+        stays = F.xxhash64("src", F.lit(len(moves))) < F.col("priority")
+        move = written(
+            nearest.select("src", F.when(stays, F.col("src")).otherwise(F.col("first")).alias("to")),
+            "moves",
         )
-        target = smallest.select(F.col("id").alias("_id"), F.col("label").alias("_label"))
-        jumped = (
-            smallest.join(target, smallest["label"] == target["_id"])
-            .select(
-                smallest["id"],
-                F.least(smallest["label"], target["_label"]).alias("label"),
-                smallest["previous"],
-            )
-            .checkpoint()
+        moves.append(move)
+        moved = (
+            links.join(move.withColumnRenamed("to", "a"), "src")
+            .join(move.select(F.col("src").alias("dst"), F.col("to").alias("b")), "dst")
         )
-        labels = jumped.select("id", "label")
-        if jumped.where(F.col("label") < F.col("previous")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels
+        links = written(_between_different_nodes(moved, "a", "b"), "links")
+    if not moves:
+        return nodes.select("id", F.col("id").alias("label"))
+    placed = moves.pop()
+    while moves:
+        later = placed.select(F.col("src").alias("to"), F.col("to").alias("last"))
+        placed = moves.pop().join(later, "to", "left").select(
+            "src", F.coalesce("last", "to").alias("to")
+        )
+    placed = written(placed, "placed")
+    smallest = placed.groupBy("to").agg(F.min("src").alias("label"))
+    labels = placed.join(smallest, "to").select(F.col("src").alias("id"), "label")
+    return nodes.select("id").join(labels, "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label")
+    )
+
+
+def _between_different_nodes(edges: DataFrame, a: str, b: str) -> DataFrame:
+    return (
+        edges.where(F.col(a) != F.col(b))
+        .select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
+        .distinct()
+    )
 
 
 def hotel_co_search_components(searches: DataFrame, min_searches: int = 3) -> DataFrame:

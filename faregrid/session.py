@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Day numbers (days since 1970-01-01) of 0001-01-01 and 9999-12-31, the span of a four-digit year.
@@ -17,16 +18,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables and stream checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir``; every executor can read it, so written
-    tables and checkpoints survive the loss of any executor. A session without the setting is
-    refused rather than silently falling back to a machine-local folder.
+    tables and checkpoints survive the loss of any executor. A local session without the setting
+    gets a new temporary folder; on a cluster the setting is required.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        folder = tempfile.mkdtemp(prefix="faregrid-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -35,6 +39,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/faregrid/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written as a table under the shared folder and read again.
+
+    This cuts the lineage: later steps neither repeat the work nor depend on an executor that
+    may be lost.
+    """
+    path = fresh_dir(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def search_day(unix_time: Column) -> Column:
     """The UTC calendar day of epoch seconds, as a ``yyyy-MM-dd`` string.
 
