@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import exact_dedup, simhash, url_filter
+from faregrid.llm import exact_dedup, license_scan, order_minhash, simhash, url_filter
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +27,13 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict on the url of every page."""
     return url_filter.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.license_labels(_documents(spark, tables_dir))
+
+
+def edit_sensitive_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's Order MinHash, compared with an edited copy's and the next document's."""
+    return order_minhash.fingerprints_with_edits(_documents(spark, tables_dir))
