@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import exact_dedup, license_scan, order_minhash, simhash, url_filter
+from faregrid.llm import (
+    exact_dedup,
+    license_scan,
+    order_minhash,
+    packing,
+    simhash,
+    token_counts,
+    url_filter,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +45,13 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_sensitive_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's Order MinHash, compared with an edited copy's and the next document's."""
     return order_minhash.fingerprints_with_edits(_documents(spark, tables_dir))
+
+
+def token_totals_by_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals, quantiles and truncated totals of the documents' token counts."""
+    return token_counts.totals_by_limit(token_counts.token_lengths(_documents(spark, tables_dir)))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of at most 4096."""
+    return packing.packed(_documents(spark, tables_dir))
