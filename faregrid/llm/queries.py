@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm import (
+    byte_bpe,
     exact_dedup,
+    language_id,
     license_scan,
     order_minhash,
     packing,
     simhash,
+    suffix_dedup,
     token_counts,
     url_filter,
 )
@@ -55,3 +58,30 @@ def token_totals_by_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' tokens packed into sequences of at most 4096."""
     return packing.packed(_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language_id.languages(_documents(spark, tables_dir))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    return byte_bpe.token_ids(_documents(spark, tables_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is repeated elsewhere, and a digest of the rest."""
+    cut = suffix_dedup.without_repeats(_documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "repeats.n_bytes",
+        (F.col("repeats.n_bytes") - F.octet_length("repeats.kept")).alias("n_removed"),
+        "repeats.n_spans",
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
