@@ -58,7 +58,7 @@ def fingerprints(
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t or b"", words_per_shingle) for t in batch.column(1).to_pylist()]
+            prints = [fingerprint(t.as_py() or b"", words_per_shingle) for t in batch.column(1)]
             signed = pa.array(np.array(prints, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), signed], ["doc_id", "fingerprint"])
 

@@ -24,6 +24,7 @@ from faregrid.session import written
 WINDOW = 400
 ANCHOR = 100
 SLAB = 1 << 18
+TEXTS_AT_ONCE = 256
 PLACE_BITS = np.uint64(20)
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(3).integers(0, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,7 +70,7 @@ def segments(texts: DataFrame) -> DataFrame:
     and ``segment``, a digest of its bytes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             rows = []
             for key, text in zip(batch.column(0), batch.column(1)):
                 key, text = key.as_py(), text.as_py()

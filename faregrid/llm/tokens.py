@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
