@@ -243,12 +243,13 @@ def without(text: bytes, spans: Iterable[dict]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` with the struct ``repeats``: ``kept``, the bytes that stay, ``n_bytes`` and ``n_spans``.
 
     A byte goes if it lies in a string of ``WINDOW`` bytes that also starts anywhere else, in this text
     or another; every copy goes. Strings are judged on the input and never cross texts. A null text
-    is empty, and texts shorter than ``WINDOW`` stay whole. Ids and other columns are not read.
+    is empty, and texts shorter than ``WINDOW`` stay whole. Ids and other columns are not read. With
+    ``whole_characters``, a character of which a cut removes a part goes as a whole.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(text.alias("text")).select(text_key(F.col("text")).alias("key"), "text")
@@ -261,26 +262,26 @@ def without_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
         rows = []
         for data, found in zip(texts, spans):
             kept, runs = without(bytes(data), found if found is not None else ())
+            if runs and whole_characters:
+                kept = kept.decode("utf-8", "ignore").encode()
             rows.append((kept, len(data), runs))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_spans"])
 
+    cut_once = cut.asNondeterministic()  # or later filters on its result would run it again
     keyed = docs.withColumn("_own_key", text_key(text))
     return keyed.join(spans, F.col("_own_key") == F.col("_key"), "left").select(
-        *docs.columns, cut(text, F.col("_spans")).alias("repeats")
+        *docs.columns, cut_once(text, F.col("_spans")).alias("repeats")
     )
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; rows of which nothing is left go.
 
-    ``n_chars`` is counted anew. A character of which a cut removes a part goes as a whole.
+    ``n_chars`` is counted anew.
     """
-    @F.pandas_udf("string")
-    def readable(kept):
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    cut = without_repeats(docs).withColumn(
-        "text", F.when(F.col("repeats.n_spans") > 0, readable("repeats.kept")).otherwise(F.col("text"))
+    cut = without_repeats(docs, whole_characters=True).withColumn(
+        "text",
+        F.when(F.col("repeats.n_spans") > 0, F.col("repeats.kept").cast("string")).otherwise(F.col("text")),
     )
     return (
         cut.where((F.col("text") != "") | (F.col("repeats.n_spans") == 0))
