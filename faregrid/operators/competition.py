@@ -93,10 +93,10 @@ def _advertiser_records(hotelresults: Column) -> Column:
         return F.struct(
             a["key"].alias("advertiser"),
             h["key"].alias("hotelid"),
-            F.coalesce(F.size(deals), F.lit(0)).cast("long").alias("deals"),
-            F.coalesce(F.size(F.filter(deals, lambda d: d["breakfast"])), F.lit(0))
+            F.coalesce(F.array_size(deals), F.lit(0)).cast("long").alias("deals"),
+            F.coalesce(F.array_size(F.filter(deals, lambda d: d["breakfast"])), F.lit(0))
             .cast("long").alias("with_breakfast"),
-            F.coalesce(F.size(F.filter(deals, lambda d: d["breakfast"].isNotNull())), F.lit(0))
+            F.coalesce(F.array_size(F.filter(deals, lambda d: d["breakfast"].isNotNull())), F.lit(0))
             .cast("long").alias("flagged"),
             F.lit(0).alias("search"),
         )
@@ -163,13 +163,13 @@ def offer_null_report(searches: DataFrame) -> DataFrame:
     ).select(F.explode("hotel.advertisers").alias("advertiser", "deals"))
 
     def count_where(pred):
-        return F.sum(F.coalesce(F.size(F.filter("deals", pred)), F.lit(0))).cast("long")
+        return F.sum(F.coalesce(F.array_size(F.filter("deals", pred)), F.lit(0))).cast("long")
 
     return entries.groupBy("advertiser").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(F.col("deals").isNull()).alias("null_lists"),
-        F.count_if(F.size("deals") == 0).alias("empty_lists"),
-        F.sum(F.coalesce(F.size("deals"), F.lit(0))).cast("long").alias("deals"),
+        F.count_if(F.array_size("deals") == 0).alias("empty_lists"),
+        F.sum(F.coalesce(F.array_size("deals"), F.lit(0))).cast("long").alias("deals"),
         count_where(lambda d: d.isNull() | d["eurocents"].isNull()).alias("null_prices"),
         count_where(lambda d: d.isNull() | d["breakfast"].isNull()).alias("null_flags"),
     )

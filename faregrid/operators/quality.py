@@ -103,7 +103,7 @@ def advertiser_name_variants(searches: DataFrame) -> DataFrame:
     spellings = (
         advertiser_entries(searches)
         .groupBy(F.col("advertiser").alias("spelling"))
-        .agg(F.sum(F.coalesce(F.size("deals"), F.lit(0))).cast("long").alias("offers"))
+        .agg(F.sum(F.coalesce(F.array_size("deals"), F.lit(0))).cast("long").alias("offers"))
     )
     named = spellings.withColumn("normal_name", normalized("spelling"))
     per_form = Window.partitionBy("normal_name")

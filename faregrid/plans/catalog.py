@@ -1,16 +1,13 @@
-"""The search table in the session catalog, and the price reports as Spark SQL.
+"""The search table in the session catalog.
 
 Loading writes Parquet files by day to a location; this module names that location as a catalog
-table partitioned by ``date_of_search`` (creating the database if it is missing), drops it, and
-runs the four price reports as SQL over it. The SQL uses lateral views over the nested result,
-so existing lateral-view queries over this table run unchanged on Spark SQL.
+table partitioned by ``date_of_search`` (creating the database if it is missing) and drops it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.functions.breakfast import register_sql_function
 from faregrid.plans import ingest
 from faregrid.schema import HOTELRESULTS_DDL
 from faregrid.session import fresh_dir
@@ -45,72 +42,6 @@ def drop_search_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-# Lowest price per advertiser and hotel.
-CHEAPEST_PRICE_SQL = """
-SELECT advertiser, hotelid, min(deal.eurocents) AS cheapest_price
-FROM {table}
-  LATERAL VIEW explode(hotelresults) hotels AS hotelid, advertisers
-  LATERAL VIEW explode(advertisers.advertisers) entries AS advertiser, deals
-  LATERAL VIEW explode(deals) offers AS deal
-GROUP BY advertiser, hotelid
-"""
-
-# Every offer at its advertiser and hotel's first rank by ascending price (NULL first).
-CHEAPEST_PRICE_WITH_TIES_SQL = """
-WITH ranked AS (
-  SELECT advertiser, hotelid, deal.eurocents AS eurocents,
-         rank() OVER (PARTITION BY advertiser, hotelid ORDER BY deal.eurocents) AS rank
-  FROM {table}
-    LATERAL VIEW explode(hotelresults) hotels AS hotelid, advertisers
-    LATERAL VIEW explode(advertisers.advertisers) entries AS advertiser, deals
-    LATERAL VIEW explode(deals) offers AS deal
-)
-SELECT advertiser, hotelid, eurocents AS cheapest_price FROM ranked WHERE rank = 1
-"""
-
-# Per search key, each hotel's cheapest breakfast price in ascending hotel id order.
-BREAKFAST_PRICES_GROUPED_SQL = """
-WITH per_hotel AS (
-  SELECT userid, unix_time, hotelid, min(deal.eurocents) AS cheapest_price_by_hotel
-  FROM {table}
-    LATERAL VIEW explode(hotelresults) hotels AS hotelid, advertisers
-    LATERAL VIEW explode(advertisers.advertisers) entries AS advertiser, deals
-    LATERAL VIEW explode(deals) offers AS deal
-  WHERE deal.breakfast
-  GROUP BY userid, unix_time, hotelid
-)
-SELECT userid, unix_time,
-       array_compact(transform(sort_array(collect_list(struct(hotelid, cheapest_price_by_hotel))),
-                               h -> h.cheapest_price_by_hotel)) AS cheapest_prices
-FROM per_hotel
-GROUP BY userid, unix_time
-"""
-
-# Per stored row, its breakfast price list from the registered function; rows without dropped.
-BREAKFAST_PRICES_ROWLOCAL_SQL = """
-SELECT userid, unix_time, prices AS cheapest_prices
-FROM (
-  SELECT userid, unix_time, array(cheapest_prices_per_hotel_breakfast(hotelresults)) AS wrapped
-  FROM {table}
-) per_row
-LATERAL VIEW explode(filter(wrapped, l -> l IS NOT NULL)) lists AS prices
-"""
-
-SQL_REPORTS = {
-    "cheapest_price": CHEAPEST_PRICE_SQL,
-    "cheapest_price_with_ties": CHEAPEST_PRICE_WITH_TIES_SQL,
-    "breakfast_prices_grouped": BREAKFAST_PRICES_GROUPED_SQL,
-    "breakfast_prices_rowlocal": BREAKFAST_PRICES_ROWLOCAL_SQL,
-}
-
-
-def sql_report(spark: SparkSession, name: str, table: str) -> DataFrame:
-    """Run one of :data:`SQL_REPORTS` over a catalog table of searches."""
-    if name == "breakfast_prices_rowlocal":
-        register_sql_function(spark)
-    return spark.sql(SQL_REPORTS[name].format(table=table))
-
-
 def table_lifecycle(spark: SparkSession, tables_dir: str, table: str = "faregrid.search_results") -> DataFrame:
     """Load landed lines into a fresh location, name it in the catalog, and read it back by SQL.
 

@@ -22,6 +22,7 @@ from faregrid.operators import (
     pricing,
     quality,
 )
+from faregrid.schema import require_hotelresults
 from faregrid.session import fresh_dir
 from faregrid.sources import nested_text
 from faregrid.sources.searches import read_searches, table_path
@@ -40,13 +41,9 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 
 
-def searches(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
-    """The stored search table of a folder of tables.
-
-    ``heavy`` marks jobs whose work per row is large (pairs, sorts, joins back to offers); their
-    input is spread over all cores when the table is stored in too few splits.
-    """
-    return read_searches(spark, table_path(tables_dir, SEARCHES), spread_small=heavy)
+def searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored search table of a folder of tables."""
+    return read_searches(spark, table_path(tables_dir, SEARCHES))
 
 
 # --- scans and expansion ----------------------------------------------------------------------
@@ -95,7 +92,7 @@ def cheapest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cheapest_price_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every first-rank offer per advertiser and hotel, ties and repeats each kept."""
-    return pricing.cheapest_price_with_ties(flatten.offers(searches(spark, tables_dir, heavy=True)))
+    return pricing.cheapest_price_with_ties(flatten.offers(searches(spark, tables_dir)))
 
 
 def cheapest_offers_first_500(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,12 +102,12 @@ def cheapest_offers_first_500(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rank_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every offer with its price rank within advertiser and hotel."""
-    return pricing.rank_offers(flatten.flatten_offers(searches(spark, tables_dir, heavy=True)))
+    return pricing.rank_offers(flatten.flatten_offers(searches(spark, tables_dir)))
 
 
 def cheapest_price_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest price per search day, advertiser and hotel."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["date_of_search"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["date_of_search"])
     return pricing.cheapest_price_per_day(offers)
 
 
@@ -152,7 +149,7 @@ def cheapest_breakfast_per_hotel(spark: SparkSession, tables_dir: str) -> DataFr
 
 def breakfast_prices_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search key, its hotels' cheapest breakfast prices; rows sharing a key merge."""
-    return breakfast.breakfast_prices_grouped(searches(spark, tables_dir, heavy=True))
+    return breakfast.breakfast_prices_grouped(searches(spark, tables_dir))
 
 
 def breakfast_lists_first_100(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +183,9 @@ LATERAL VIEW explode(filter(wrapped, l -> l IS NOT NULL)) lists AS prices
 
 def breakfast_prices_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The row-local breakfast lists through a SQL function registered for this session."""
-    searches(spark, tables_dir).createOrReplaceTempView("search_results")
+    stored = searches(spark, tables_dir)
+    require_hotelresults(stored)
+    stored.createOrReplaceTempView("search_results")
     register_sql_function(spark)
     return spark.sql(BREAKFAST_PRICES_SQL_QUERY)
 
@@ -239,12 +238,12 @@ def user_search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advertiser_win_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser, how often its bid was a hotel's lowest within a search."""
-    return competition.advertiser_win_share(searches(spark, tables_dir, heavy=True))
+    return competition.advertiser_win_share(searches(spark, tables_dir))
 
 
 def price_spread_per_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel, spread between competing advertisers' bids within a search."""
-    return competition.price_spread_per_hotel(searches(spark, tables_dir, heavy=True))
+    return competition.price_spread_per_hotel(searches(spark, tables_dir))
 
 
 def hotel_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +253,7 @@ def hotel_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offers_per_advertiser(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per advertiser, deals, hotels, searches and breakfast share."""
-    return competition.offers_per_advertiser(searches(spark, tables_dir, heavy=True))
+    return competition.offers_per_advertiser(searches(spark, tables_dir))
 
 
 def offer_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +263,7 @@ def offer_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows with exact repeats removed."""
-    return quality.dedupe_searches(searches(spark, tables_dir, heavy=True))
+    return quality.dedupe_searches(searches(spark, tables_dir))
 
 
 def advertiser_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +273,7 @@ def advertiser_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers far below or above their hotel's median price."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["userid", "unix_time"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["userid", "unix_time"])
     return quality.price_outliers(offers)
 
 
@@ -285,7 +284,7 @@ def advertiser_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def hotel_daily_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and hotel, the median, lowest and highest best price shown by searches."""
-    return competition.hotel_daily_price_index(searches(spark, tables_dir, heavy=True))
+    return competition.hotel_daily_price_index(searches(spark, tables_dir))
 
 
 # --- approximate ------------------------------------------------------------------------------
@@ -316,22 +315,22 @@ def sample_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_searched_hotel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel pairs listed together in at least five searches."""
-    return graph.co_searched_hotel_pairs(searches(spark, tables_dir, heavy=True))
+    return graph.co_searched_hotel_pairs(searches(spark, tables_dir))
 
 
 def hotel_co_search_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of hotels often searched together."""
-    return graph.hotel_co_search_components(searches(spark, tables_dir, heavy=True))
+    return graph.hotel_co_search_components(searches(spark, tables_dir))
 
 
 def hotel_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotels clustered by price profile."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["date_of_search"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["date_of_search"])
     return learning.hotel_price_clusters(offers)
 
 
 def breakfast_offer_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out quality of a model predicting the breakfast flag of a deal."""
-    offers = flatten.flatten_offers(searches(spark, tables_dir, heavy=True), keep=["userid", "unix_time"])
+    offers = flatten.flatten_offers(searches(spark, tables_dir), keep=["userid", "unix_time"])
     _, metrics = learning.breakfast_offer_model(offers)
     return metrics

@@ -8,8 +8,8 @@ WITH fields AS (
               THEN TRY_CAST(regexp_extract(f[2], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS unix_time
   FROM fields
 )
-SELECT CASE WHEN unix_time >= 253402300800 THEN '+' ELSE '' END
-         || strftime(make_timestamp(unix_time * 1000000), '%Y-%m-%d') AS date_of_search,
+SELECT CASE WHEN unix_time >= 253402300800 THEN '9999-12-31'
+         ELSE strftime(make_timestamp(unix_time * 1000000), '%Y-%m-%d') END AS date_of_search,
        count(*) AS searches
 FROM keyed
 WHERE userid IS NOT NULL AND unix_time IS NOT NULL

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 FIRST_DAY_NUMBER = -719162
 LAST_DAY_NUMBER = 2932896
 SECONDS_PER_DAY = 86400
+#: The day under which rows with an impossible time are stored.
+OUTLIER_DAY = "9999-12-31"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,13 +55,14 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 def search_day(unix_time: Column) -> Column:
     """The UTC calendar day of epoch seconds, as a ``yyyy-MM-dd`` string.
 
-    Computed from the day number, so it does not depend on the session time zone. Times whose
-    day falls outside years 1 to 9999 still get a day string (with a sign and more digits) when it
-    fits a date, else NULL; such rows are kept.
+    Computed from the day number, so it does not depend on the session time zone. Times outside
+    years 1 to 9999, such as milliseconds, all get ``OUTLIER_DAY``: such rows are kept, in one
+    partition.
     """
     day_number = F.floor(unix_time / F.lit(SECONDS_PER_DAY))
-    fits = day_number.between(F.lit(-2147483648), F.lit(2147483647))
-    return F.when(fits, F.date_from_unix_date(day_number.cast("int")).cast("string"))
+    plausible = day_number.between(F.lit(FIRST_DAY_NUMBER), F.lit(LAST_DAY_NUMBER))
+    day = F.date_from_unix_date(F.when(plausible, day_number).cast("int")).cast("string")
+    return F.when(unix_time.isNotNull(), F.coalesce(day, F.lit(OUTLIER_DAY)))
 
 
 def day_start_seconds(day: Column) -> Column:

@@ -55,12 +55,15 @@ NULL_TOKEN = "\\N"
 # A number as the text format accepts it: optional sign, digits, optional dot and digits that
 # are cut off. Anything else (padding, exponent, empty) is not a number. Group 1 is the integral
 # part; it is empty exactly when the text is not a number.
-NUMBER_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]*)?$"
+NUMBER_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]*)?\z"
 
+# Hotel ids have no fraction.
+ID_PATTERN = r"^([+-]?[0-9]+)\z"
 
-def parse_integral(text: Column, type_name: str) -> Column:
+
+def parse_integral(text: Column, type_name: str, pattern: str = NUMBER_PATTERN) -> Column:
     """Lenient integer parse: NULL for anything but the accepted shape or a value out of range."""
-    integral = F.regexp_extract(text, NUMBER_PATTERN, 1)
+    integral = F.regexp_extract(text, pattern, 1)
     return F.when(integral != F.lit(""), integral.try_cast(type_name))
 
 
@@ -193,7 +196,7 @@ def decode_hotel(text: Column) -> Column:
 def decode_hotelresults(text: Column) -> Column:
     """The hotel map: integer hotel ids to hotel structs, bad ids dropped, first key wins."""
     def hotels(t: Column) -> Column:
-        entries = _entries(t, HOTEL_SEP, HOTEL_KV_SEP, lambda k: parse_integral(k, "int"), "int")
+        entries = _entries(t, HOTEL_SEP, HOTEL_KV_SEP, lambda k: parse_integral(k, "int", ID_PATTERN), "int")
         as_map = F.map_from_entries(
             F.transform(
                 entries,

@@ -22,6 +22,8 @@ LINES = [
     ("\\N\x015", (None, 5, None)),
     ("u\x01zz", ("u", None, None)),
     ("u\x015\x01", ("u", 5, {})),
+    ("u\x015\r\x01", ("u", None, {})),
+    ("u\x015\x0112.7\x03x\x061\x08true", ("u", 5, {})),
     ("u\x015\x011\x03x\x061\x08true\x01more", ("u", 5, {1: {"x": [(1, True)]}})),
     ("u\x015\x011\x03x\x061\x081", ("u", 5, {1: {"x": [(1, None)]}})),
     ("u\x015\x011\x03x\x061\x08TRUE", ("u", 5, {1: {"x": [(1, True)]}})),

@@ -64,12 +64,3 @@ def test_rank_window_runs_over_distinct_prices(spark, small_dir):
 def test_grouped_lists_pre_aggregate_before_shuffle(spark, small_dir):
     plan = _plan(breakfast.breakfast_prices_grouped(reports.searches(spark, small_dir)))
     assert "partial_min" in plan
-
-
-def test_spread_leaves_split_inputs_alone(spark):
-    from faregrid.sources.searches import spread
-
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert "Exchange" not in _plan(spread(many))
-    one = spark.range(0, 1000, numPartitions=1)
-    assert "RoundRobinPartitioning" in _plan(spread(one))
