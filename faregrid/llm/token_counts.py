@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.llm.tokens import tokenizer_file, word_encoder
+from faregrid.session import written
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -37,12 +38,13 @@ def totals_by_limit(lengths: DataFrame) -> DataFrame:
       ``c`` between two lengths keeps ``tokens_at_limit`` of the longer one less
       ``documents_from`` of it for each token that ``c`` falls short.
 
-    The histogram is as short as the longest document is long. Its suffix sums are taken within
+    The histogram is as short as the longest document is long, and is written, so that texts are
+    encoded once. Its suffix sums are taken within
     blocks of lengths, and over the blocks, so no task gets it whole. An empty table gives no rows.
     """
-    histogram = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")).withColumn(
-        "block", F.floor(F.col("length") / LENGTHS_PER_BLOCK)
-    )
+    histogram = written(
+        lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")), "length-histogram"
+    ).withColumn("block", F.floor(F.col("length") / LENGTHS_PER_BLOCK))
     tokens = F.col("documents") * F.col("length")
     blocks = histogram.groupBy("block").agg(
         F.sum("documents").alias("block_documents"), F.sum(tokens).alias("block_tokens")
