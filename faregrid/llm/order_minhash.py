@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 PIECE = 5
 SKETCHES = 64
 TUPLE = 2
-COLUMNS_AT_ONCE = 1 << 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SCRAMBLE = np.random.default_rng(7).integers(0, 1 << 31, size=SKETCHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+#: Where each sketch starts to count.
+MARKS = np.random.default_rng(7).integers(0, 1 << 64, size=SKETCHES, dtype=np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -53,35 +53,22 @@ def numbered_pieces(text: str, piece: int = PIECE) -> np.ndarray:
 
 
 def signature(text: str) -> np.ndarray:
-    """``SKETCHES`` 32-bit values; equal texts have equal signatures."""
+    """``SKETCHES`` 32-bit values; equal texts have equal signatures.
+
+    The pieces' hashes lie on a circle. Each sketch has its own mark there and takes the first
+    ``TUPLE`` pieces after it: the smallest, if hashes are counted from the mark. One sort serves all
+    sketches.
+    """
     codes = numbered_pieces(text)
     count = len(codes)
     if not count:
         return np.zeros(SKETCHES, dtype=np.uint32)
-    take = min(TUPLE, count)
-    # About 24 hashes of each sketch lie below the limit; it is raised if one has too few.
-    limit = 24 / count
-    short = (codes >> np.uint64(32)).astype(np.uint32)
-    while True:
-        top = np.uint32(min(int(limit * 2.0**32), (1 << 32) - 1))
-        sketch, value, place = [], [], []
-        for start in range(0, count, COLUMNS_AT_ONCE):
-            hashes = short[None, start:start + COLUMNS_AT_ONCE] * _SCRAMBLE[:, None]
-            row, column = np.divmod(np.flatnonzero(hashes <= top), hashes.shape[1])
-            sketch.append(row)
-            value.append(hashes[row, column])
-            place.append(column + start)
-        sketch, value, place = map(np.concatenate, (sketch, value, place))
-        found = np.bincount(sketch, minlength=SKETCHES)
-        if found.min() >= take:
-            break
-        limit *= 4
-    order = np.argsort(sketch.astype(np.uint64) << np.uint64(32) | value)
-    first = np.concatenate(([0], np.cumsum(found)[:-1]))
-    chosen = np.sort(place[order[first[:, None] + np.arange(take)]], axis=1)
+    order = np.argsort(codes)
+    after = np.searchsorted(codes[order], MARKS)
+    chosen = np.sort(order[(after[:, None] + np.arange(min(TUPLE, count))) % count], axis=1)
     total = np.arange(SKETCHES, dtype=np.uint64)
-    for i in range(take):
-        total = _mix(total * _FACTOR + codes[chosen[:, i]])
+    for places in chosen.T:
+        total = _mix(total * _FACTOR + codes[places])
     return (total >> np.uint64(32)).astype(np.uint32)
 
 
@@ -119,7 +106,7 @@ def in_buckets(docs: DataFrame, place: str) -> DataFrame:
     return (
         rows.withColumn("seat", F.explode(seats))
         .select(*docs.columns, "seat.*")
-        .repartitionByRange(parts, "bucket")
+        .repartitionById(parts, "bucket")
     )
 
 
