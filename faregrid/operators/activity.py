@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.schema import DAY, HOTELRESULTS, UNIX_TIME, USERID
+from faregrid.session import SECONDS_PER_DAY
 
 SESSION_GAP_SECONDS = 1800
 
@@ -73,22 +74,31 @@ def top_hotels_by_searches(searches: DataFrame, k: int = 100) -> DataFrame:
 def user_search_sessions(searches: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Split each user's searches into sessions broken by gaps longer than ``gap_seconds``.
 
-    Rows are first collapsed to distinct (user, second) with their multiplicity, map-side. A
-    user's window then holds at most one row per second of the span, however many rows a shared
-    or robotic user id produces, and the session ids come from a running sum of gap starts.
+    Rows are first collapsed to distinct (user, second) with their multiplicity, map-side. Sessions
+    are built within each user's days, then joined where one goes on past midnight. So a shared or
+    robotic user id is spread over tasks by day, and only its sessions meet in one task.
     """
-    per_second = searches.groupBy(USERID, UNIX_TIME).agg(F.count(F.lit(1)).alias("_rows"))
-    by_time = Window.partitionBy(USERID).orderBy(UNIX_TIME)
-    gap = F.col(UNIX_TIME) - F.lag(UNIX_TIME).over(by_time)
-    starts = per_second.withColumn(
-        "_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
+    seconds = searches.groupBy(USERID, UNIX_TIME).agg(F.count(F.lit(1)).alias("searches")).select(
+        USERID,
+        F.floor(F.col(UNIX_TIME) / SECONDS_PER_DAY).alias("_day"),
+        F.col(UNIX_TIME).alias("session_start"),
+        F.col(UNIX_TIME).alias("session_end"),
+        "searches",
     )
-    running = Window.partitionBy(USERID).orderBy(UNIX_TIME).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    within_days = _joined_spans(seconds, [USERID, "_day"], gap_seconds)
+    return _joined_spans(within_days, [USERID], gap_seconds)
+
+
+def _joined_spans(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Spans of time that do not overlap, joined within ``keys`` across gaps up to ``gap_seconds``."""
+    by_time = Window.partitionBy(*keys).orderBy("session_start")
+    gap = F.col("session_start") - F.lag("session_end").over(by_time)
+    starts = spans.withColumn("_start", F.when(gap <= gap_seconds, 0).otherwise(1))
+    numbered = starts.withColumn(
+        "_session", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    numbered = starts.withColumn("_session", F.sum("_start").over(running))
-    return numbered.groupBy(USERID, "_session").agg(
-        F.min(UNIX_TIME).alias("session_start"),
-        F.max(UNIX_TIME).alias("session_end"),
-        F.sum("_rows").alias("searches"),
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("searches").alias("searches"),
     ).drop("_session")

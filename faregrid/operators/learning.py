@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from faregrid.operators.quality import hotel_medians
 from faregrid.schema import DAY, UNIX_TIME, USERID
 
 
+HASHED_FEATURES = 1 << 14
+
+
 def _holdout_flag(test_percent: int) -> F.Column:
     """Deterministic split by search key, so all offers of one search fall on the same side."""
     return F.pmod(F.xxhash64(USERID, UNIX_TIME), F.lit(100)) < test_percent
@@ -44,16 +47,20 @@ def breakfast_training_set(flat: DataFrame) -> DataFrame:
     )
 
 
-def breakfast_offer_model(flat: DataFrame, test_percent: int = 20, seed: int = 7):
+def breakfast_offer_model(flat: DataFrame, test_percent: int = 20):
     """Fit a logistic model of the breakfast flag; returns the fitted pipeline and a metrics table.
 
+    Advertiser and hotel are hashed to features of their own. Equal offers are counted first and
+    enter once, weighted by their number, which gives the same model from far fewer rows.
+
     Metrics (one row each): training and held-out offers, held-out area under the ROC curve,
     held-out accuracy, and the accuracy of always guessing the majority class.
     """
     data = (
         breakfast_training_set(flat)
-        .select("advertiser", "log_price", "price_ratio", "label",
-                _holdout_flag(test_percent).alias("_test"))
+        .groupBy("advertiser", "hotelid", "log_price", "price_ratio", "label",
+                 _holdout_flag(test_percent).alias("_test"))
+        .agg(F.count(F.lit(1)).cast("double").alias("offers"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
@@ -61,34 +68,34 @@ def breakfast_offer_model(flat: DataFrame, test_percent: int = 20, seed: int = 7
         test = data.where(F.col("_test"))
         pipeline = Pipeline(
             stages=[
-                StringIndexer(inputCol="advertiser", outputCol="advertiser_ix", handleInvalid="keep"),
-                OneHotEncoder(inputCols=["advertiser_ix"], outputCols=["advertiser_vec"]),
-                VectorAssembler(
-                    inputCols=["advertiser_vec", "log_price", "price_ratio"], outputCol="features"
+                FeatureHasher(
+                    inputCols=["advertiser", "hotelid", "log_price", "price_ratio"],
+                    categoricalCols=["hotelid"], numFeatures=HASHED_FEATURES, outputCol="features",
                 ),
                 LogisticRegression(
-                    featuresCol="features", labelCol="label", maxIter=30, regParam=0.01
+                    featuresCol="features", labelCol="label", weightCol="offers", maxIter=30, regParam=0.01
                 ),
             ]
         )
         model = pipeline.fit(train)
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(
-            labelCol="label", metricName="areaUnderROC"
+            labelCol="label", metricName="areaUnderROC", weightCol="offers"
         ).evaluate(scored)
+        right = (F.col("prediction") == F.col("label")).cast("double")
         stats = scored.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-            F.avg("label").alias("positive_rate"),
+            F.sum("offers").alias("n"),
+            (F.sum(right * F.col("offers")) / F.sum("offers")).alias("accuracy"),
+            (F.sum(F.col("label") * F.col("offers")) / F.sum("offers")).alias("positive_rate"),
         ).first()
-        train_rows = train.count()
+        train_offers = train.agg(F.sum("offers")).first()[0]
     finally:
         data.unpersist()
     spark: SparkSession = flat.sparkSession
     positive = stats["positive_rate"] or 0.0
     metrics = spark.createDataFrame(
         [
-            ("train_offers", float(train_rows)),
+            ("train_offers", float(train_offers)),
             ("test_offers", float(stats["n"])),
             ("test_auc", float(auc)),
             ("test_accuracy", float(stats["accuracy"] or 0.0)),

@@ -22,7 +22,7 @@ from faregrid.schema import (
     UNIX_TIME,
     USERID,
 )
-from faregrid.session import SECONDS_PER_DAY, day_start_seconds, fresh_dir, search_day
+from faregrid.session import SECONDS_PER_DAY, day_start_seconds, folder_exists, fresh_dir, search_day
 from faregrid.sources import nested_text
 from faregrid.sources.nested_text import decode_key_columns, decode_lines
 from faregrid.sources.searches import (
@@ -55,6 +55,12 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DAY)
 
 
+def _refuse_streamed(spark: SparkSession, table_dir: str) -> None:
+    """Raise if a stream loads the table: its file log would still name the files replaced here."""
+    if folder_exists(spark, f"{table_dir}/_spark_metadata"):
+        raise ValueError(f"{table_dir} is loaded by a stream; batch jobs must write another table")
+
+
 def write_searches(
     clean_with_day: DataFrame, table_dir: str, mode: str = "overwrite", rebalance: bool = True
 ) -> None:
@@ -63,6 +69,7 @@ def write_searches(
     Without ``rebalance`` there is no shuffle: each task writes the days its rows fall on, which
     is cheaper when input files already hold one day each, at the price of more, smaller files.
     """
+    _refuse_streamed(clean_with_day.sparkSession, table_dir)
     rows = _by_day(clean_with_day) if rebalance else clean_with_day
     rows.write.mode(mode).partitionBy(DAY).parquet(table_dir)
 
@@ -73,6 +80,7 @@ def replace_days(batch_with_day: DataFrame, table_dir: str) -> None:
     Dynamic partition overwrite is a writer option here, so it does not depend on (or change)
     the session's overwrite mode.
     """
+    _refuse_streamed(batch_with_day.sparkSession, table_dir)
     (
         _by_day(batch_with_day)
         .write.mode("overwrite")
@@ -88,21 +96,30 @@ def ingest(
     table_dir: str,
     quarantine_dir: str | None = None,
 ) -> IngestCounts:
-    """Load lines into a fresh day-partitioned table: count, drop rows without key, store, count.
+    """Load lines into a fresh day-partitioned table (see :func:`load_decoded`).
+
+    With ``quarantine_dir``, rejected lines are written there with their reason (see
+    :func:`quarantine`).
+    """
+    counts = load_decoded(spark, decode_lines(lines, keep=[]), table_dir)
+    if quarantine_dir is not None:
+        quarantine(lines).write.mode("overwrite").parquet(quarantine_dir)
+    return counts
 
-    The decoded lines are named as a session view for the duration of the load, as a staging
-    table would be, and dropped afterwards. A table left at ``table_dir`` by an earlier run is
-    replaced, so running twice leaves the same table. With ``quarantine_dir``, rejected lines are
-    written there with their reason (see :func:`quarantine`).
+
+def load_decoded(spark: SparkSession, decoded: DataFrame, table_dir: str) -> IngestCounts:
+    """Store decoded rows as a fresh table: count, drop rows without key, store by day, count.
+
+    The rows are named as a session view for the duration of the load, as a staging table would be,
+    and dropped afterwards. A table left at ``table_dir`` by an earlier run is replaced, so running
+    twice leaves the same table.
     """
-    staged = stage_view(decode_lines(lines, keep=[]), STAGING_VIEW)
+    staged = stage_view(decoded, STAGING_VIEW)
     try:
         raw_count = staged.count()
         write_searches(with_search_day(clean_searches(staged)), table_dir)
     finally:
         spark.catalog.dropTempView(STAGING_VIEW)
-    if quarantine_dir is not None:
-        quarantine(lines).write.mode("overwrite").parquet(quarantine_dir)
     clean_count = read_searches(spark, table_dir).count()
     return IngestCounts(raw_count, clean_count)
 
@@ -300,13 +317,18 @@ REPORTS = (
 
 
 def nightly_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Ingest lines, then write the four price reports as folders; one row per item with its size.
+    """:func:`reports_of_decoded` over the decoded ``lines``."""
+    return reports_of_decoded(spark, decode_lines(lines, keep=[]), out_dir)
+
+
+def reports_of_decoded(spark: SparkSession, decoded: DataFrame, out_dir: str) -> DataFrame:
+    """Load rows, then write the four price reports as folders; one row per item with its size.
 
     Items: raw, clean, and the four reports over the freshly stored table. Every folder is
     overwritten, so a rerun gives the same rows and folders.
     """
     table_dir = f"{out_dir}/search_results"
-    counts = ingest(spark, lines, table_dir)
+    counts = load_decoded(spark, decoded, table_dir)
     stored = read_searches(spark, table_dir)
     offers = flatten.offers(stored)
     reports = {

@@ -15,6 +15,7 @@ from faregrid.operators import (
     activity,
     approx,
     breakfast,
+    changes,
     competition,
     flatten,
     graph,
@@ -228,6 +229,16 @@ def top_hotels_by_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.top_hotels_by_searches(searches(spark, tables_dir))
 
 
+def breakfast_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels whose breakfast price differs between stored rows of one search key."""
+    return changes.breakfast_list_changes(searches(spark, tables_dir))
+
+
+def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels that were cheaper when a user last saw them than the time before."""
+    return changes.price_drop_alerts(searches(spark, tables_dir))
+
+
 def user_search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's searches split into sessions at gaps over 30 minutes."""
     return activity.user_search_sessions(searches(spark, tables_dir))

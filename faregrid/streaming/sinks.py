@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.session import folder_exists
+
 BATCH_COLUMN = "_batch"
 
 
@@ -43,14 +45,6 @@ def read_latest(
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_appended(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Rows committed by a file sink (its metadata log lists the committed files)."""
     if not folder_exists(spark, out_dir):

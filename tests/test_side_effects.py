@@ -1,14 +1,18 @@
 """Writes: full refresh, day replacement, append, merge by key, and their reruns."""
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from compare import multiset
 
-from faregrid.operators.quality import canonical_result
+from faregrid.functions.breakfast import has_priced_breakfast
+from faregrid.operators import flatten, pricing
+from faregrid.operators.quality import canonical_result, clean_searches
 from faregrid.plans import ingest
 from faregrid.session import fresh_dir
+from faregrid.sources.nested_text import decode_lines
 from faregrid.sources.searches import read_lines, read_searches, read_staging, table_path
 
 
@@ -20,6 +24,13 @@ def _rows(df):
     )
 
 
+def _day_files(table):
+    """Modification time of each file of the table, by day folder and name."""
+    return {
+        str(f.relative_to(table)): f.stat().st_mtime_ns for f in Path(table).glob("date_of_search=*/*.parquet")
+    }
+
+
 def test_ingest_counts_and_rerun_gives_same_table(spark, small_dir):
     lines = read_lines(spark, table_path(small_dir, "search_lines"))
     table = fresh_dir(spark, "ingest-test")
@@ -49,7 +60,11 @@ def test_replace_days_keeps_other_days(spark, small_dir):
     ingest.write_searches(stored, table)
     batch = ingest.clean_batch(read_staging(spark, table_path(small_dir, "search_staging")))
     batch_days = {r[0] for r in batch.select("date_of_search").distinct().collect()}
+    files = _day_files(table)
     ingest.replace_days(batch, table)
+    assert {f: t for f, t in _day_files(table).items() if f.split("/")[0][15:] not in batch_days} == {
+        f: t for f, t in files.items() if f.split("/")[0][15:] not in batch_days
+    } != {}
     after = read_searches(spark, table)
     untouched = stored.where(~F.col("date_of_search").isin(list(batch_days)))
     assert _rows(after) == _rows(untouched) + _rows(batch)
@@ -87,6 +102,17 @@ def test_nightly_reports_rerun_replaces(spark, small_dir):
     first = sorted(tuple(r) for r in ingest.nightly_reports(spark, lines, out).collect())
     second = sorted(tuple(r) for r in ingest.nightly_reports(spark, lines, out).collect())
     assert first == second
+    stored = clean_searches(decode_lines(lines, keep=[]))
+    offers = flatten.offers(stored)
+    assert dict(first) == {
+        "raw": lines.count(),
+        "clean": stored.count(),
+        "cheapest_price": offers.select("advertiser", "hotelid").distinct().count(),
+        "cheapest_price_with_ties": pricing.rank_offers(offers).where("rank = 1").count(),
+        "breakfast_prices_grouped": stored.where(has_priced_breakfast())
+        .select("userid", "unix_time").distinct().count(),
+        "breakfast_prices_rowlocal": stored.where(has_priced_breakfast()).count(),
+    }
     assert [r[0] for r in first] == sorted(
         ["raw", "clean", "cheapest_price", "cheapest_price_with_ties",
          "breakfast_prices_grouped", "breakfast_prices_rowlocal"]
@@ -132,3 +158,17 @@ def test_nightly_command_writes_table_and_reports(spark, small_dir, capsys):
                             "breakfast_prices_grouped", "breakfast_prices_rowlocal"}
     assert os.path.isdir(f"{out}/cheapest_price")
     assert spark.table("faregrid_cli.search_results").count() == int(printed["clean"])
+
+
+def test_nightly_command_loads_text_files(spark, small_dir, capsys):
+    from faregrid.plans import nightly
+    from faregrid.sources import nested_text
+
+    stored = read_searches(spark, table_path(small_dir, "search_results"))
+    text_dir, out = fresh_dir(spark, "nightly-text"), fresh_dir(spark, "nightly-out")
+    nested_text.write_nested_text(stored, text_dir)
+    for _ in range(2):
+        nightly.main(["--text", text_dir, "--out", out, "--table", "faregrid_cli.from_text"])
+    assert f"raw\t{stored.count()}" in capsys.readouterr().out
+    decoded = clean_searches(nested_text.read_nested_text(spark, text_dir))
+    assert _rows(spark.table("faregrid_cli.from_text")) == _rows(ingest.clean_batch(decoded))
