@@ -33,8 +33,10 @@ TEMPLATES = (
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BLOCK_ENDS = r"(?<=[.!?])[\x20\x09]+|[\r\n]+"
-#: A longer sentence is read in blocks of this many words that overlap by half.
+LINE_BREAK = r"(?>\r\n|\r|\n)"
+#: Sentence ends, and lines that have no words, such as blank ones in a comment. Other line breaks wrap.
+BLOCK_ENDS = rf"(?<=[.!?])[\x20\x09\r\n]+|{LINE_BREAK}[^\r\n0-9a-z\x80-\x{{10FFFF}}]*{LINE_BREAK}"
+#: A longer block is read in parts of this many words that overlap by half.
 BLOCK_WORDS = 128
 
 
@@ -91,11 +93,12 @@ def frequency_order(words: DataFrame, tokens: set[str]) -> list[str]:
 def contained_templates(text: Column, order: list[str], templates=TEMPLATES, threshold: float = 0.8) -> Column:
     """Structs (``label``, ``score``) of the templates that some block of the text mostly contains.
 
-    A block is a sentence or line; ``score`` is the share of the template's distinct words in it, at
-    least ``threshold``. With all words in ``order``, rare ones first, a block that reaches the
-    threshold must share one of the template's first few words (prefix filter) and hold enough of its
-    words at all (length filter). At the first shared word, the words that follow on either side
-    must still suffice (positional filter). What passes is counted in full, so nothing is missed.
+    A block is a sentence, or what stands between blank lines, however its lines are wrapped or marked
+    as comments; ``score`` is the share of the template's distinct words in it, at least ``threshold``.
+    With all words in ``order``, rare ones first, a block that reaches the threshold must share one of
+    the template's first few words (prefix filter) and hold enough of its words at all (length filter).
+    At the first shared word, the words that follow on either side must still suffice (positional
+    filter). What passes is counted in full, so nothing is missed.
     """
     ranked = []
     for tokens, (_, label) in zip(template_tokens(templates), templates):

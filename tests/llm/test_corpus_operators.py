@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+import textwrap
 from collections import Counter
 
 import pytest
@@ -114,6 +115,39 @@ def test_texts_without_letters_have_no_language(docs):
     assert got[4] == got[5] == got[12] == ("und", 0.0) and got[7][0] == "en"
 
 
+#: Openings of well-known licence notices, as they stand in source files.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
+           "including without limitation the rights to use, copy and modify.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met:",
+    "gpl-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "General Public License as published by the Free Software Foundation, either version 3 of the "
+             "License, or (at your option) any later version.",
+}
+
+
+def test_wrapped_licence_notices(spark):
+    rows = []
+    for label, notice in NOTICES.items():
+        for width in (70, 75, 80):
+            for mark, end in (("", "\n"), (" * ", "\r\n"), ("# ", "\r"), ("// ", "\n")):
+                lines = ["Copyright the authors", "", *textwrap.wrap(notice, width - len(mark)), "", "import os"]
+                rows.append((label, end.join(mark + line for line in lines)))
+    got = license_scan.license_labels(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows) and all(r.labels == r.doc_id for r in got)
+
+
+def test_blank_lines_part_licence_blocks(spark):
+    # Made-up text: the notice's words are spread over paragraphs that have nothing to do with each other.
+    for gap in ("\n\n", "\r\n\r\n", "\n#\n"):
+        text = gap.join(("Redistribution and use in source", "binary forms with or without", "modification are permitted",
+                         "provided that the following", "conditions are met"))
+        row = license_scan.license_labels(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert row.labels == ""
+
+
 def test_edited_copies_follow_descending_ids(docs):
     got = order_minhash.fingerprints_with_edits(docs).collect()
     order = sorted(PLAIN, key=lambda r: (-(r[0] or -1), hashlib.md5(r[1].encode()).hexdigest()))
