@@ -1,7 +1,7 @@
 """Passages that occur more than once in a corpus, found by external induced suffix sorting.
 
-Every window of ``WINDOW`` bytes has one anchor: its leftmost run of ``ANCHOR`` bytes with the
-smallest hash. Equal windows have the same anchor at the same place, so only segments of text around
+Every window, a string of as many bytes as a passage has at least, has one anchor: its leftmost run
+of a quarter as many bytes with the smallest hash. Equal windows have the same anchor at the same place, so only segments of text around
 equal anchors are compared, wherever in the corpus they stand. Their suffixes are sorted by
 induction: the order of the suffixes one byte further right, and how much neighbours in it share,
 give the order and the shared lengths at this byte.
@@ -22,27 +22,32 @@ from pyspark.sql import functions as F
 from faregrid.session import written
 
 WINDOW = 400
-ANCHOR = 100
+#: Start places that are read at once; no window may be longer.
 SLAB = 1 << 18
 TEXTS_AT_ONCE = 256
 PLACE_BITS = np.uint64(20)
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(3).integers(0, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_POWERS = np.cumprod(np.full(SLAB + 2 * WINDOW, _BASE, dtype=np.uint64))
-_INVERSES = np.cumprod(np.full(SLAB + 2 * WINDOW, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
+_POWERS = np.cumprod(np.full(2 * SLAB, _BASE, dtype=np.uint64))
+_INVERSES = np.cumprod(np.full(2 * SLAB, pow(_BASE, -1, 1 << 64), dtype=np.uint64))
 
 
-def anchored_runs(text: bytes) -> Iterator[tuple[int, int, int, int]]:
+def anchor_length(window: int) -> int:
+    return window // 4
+
+
+def anchored_runs(text: bytes, window: int = WINDOW) -> Iterator[tuple[int, int, int, int]]:
     """(first, last, place, hash): windows that start from ``first`` to ``last`` share an anchor.
 
     Long texts are read in slabs; a run that a slab's end cuts in two is still found in both parts.
     """
-    width = WINDOW - ANCHOR + 1
-    for slab in range(0, max(len(text) - WINDOW + 1, 0), SLAB):
-        part = np.frombuffer(text, dtype=np.uint8, count=min(SLAB + WINDOW - 1, len(text) - slab), offset=slab)
+    anchor = anchor_length(window)
+    width = window - anchor + 1
+    for slab in range(0, max(len(text) - window + 1, 0), SLAB):
+        part = np.frombuffer(text, dtype=np.uint8, count=min(SLAB + window - 1, len(text) - slab), offset=slab)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[part] * _POWERS[:len(part)])))
-        count = len(part) - ANCHOR + 1
-        hashes = (sums[ANCHOR:] - sums[:count]) * _INVERSES[:count]
+        count = len(part) - anchor + 1
+        hashes = (sums[anchor:] - sums[:count]) * _INVERSES[:count]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
         keys = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(count, dtype=np.uint64)
         # Smallest key of every window: of the end of one block and the start of the next.
@@ -51,7 +56,7 @@ def anchored_runs(text: bytes) -> Iterator[tuple[int, int, int, int]]:
         blocks = blocks.reshape(-1, width)
         starts = np.minimum.accumulate(blocks, axis=1).ravel()
         ends = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        windows = len(part) - WINDOW + 1
+        windows = len(part) - window + 1
         smallest = np.minimum(ends[:windows], starts[width - 1:width - 1 + windows])
         changes = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
         first = np.concatenate(([0], changes))
@@ -65,7 +70,7 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def segments(texts: DataFrame) -> DataFrame:
+def segments(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """The text around each run of windows: ``run``, ``key``, ``start``, ``length``, ``anchor``, ``hash``,
     and ``segment``, a digest of its bytes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +79,9 @@ def segments(texts: DataFrame) -> DataFrame:
             rows = []
             for key, text in zip(batch.column(0), batch.column(1)):
                 key, text = key.as_py(), text.as_py()
-                for first, last, place, code in anchored_runs(text):
-                    digest = xxhash.xxh3_64_intdigest(memoryview(text)[first:last + WINDOW]) - (1 << 63)
-                    rows.append((run, key, first, last + WINDOW - first, place - first, code, digest))
+                for first, last, place, code in anchored_runs(text, window):
+                    digest = xxhash.xxh3_64_intdigest(memoryview(text)[first:last + window]) - (1 << 63)
+                    rows.append((run, key, first, last + window - first, place - first, code, digest))
                     run += 1
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -99,10 +104,10 @@ class ByteColumns:
     spill, and goes when the task ends or dies.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, window: int) -> None:
         self.file = tempfile.TemporaryFile()
         self.blocks: list[tuple[int, int]] = []
-        self.left, self.right = WINDOW - ANCHOR, WINDOW
+        self.left, self.right = window - anchor_length(window), window
         self.anchors: list[np.ndarray] = []
         self.lengths: list[np.ndarray] = []
 
@@ -138,10 +143,11 @@ def repeated_windows(columns: ByteColumns) -> Iterator[tuple[np.ndarray, np.ndar
     same byte share one more than the least that lay between them before; others share nothing.
     """
     columns.close_input()
+    window = columns.right
     count = len(columns.all_anchors)
     order, shared = np.arange(count), np.zeros(count + 1, dtype=np.int32)
     found = []
-    for place in range(WINDOW - 1, -(WINDOW - ANCHOR) - 1, -1):
+    for place in range(window - 1, -columns.left - 1, -1):
         keys = columns.column(place)[order]
         taken = np.argsort(keys, kind="stable")
         keys = keys[taken]
@@ -153,7 +159,7 @@ def repeated_windows(columns: ByteColumns) -> Iterator[tuple[np.ndarray, np.ndar
         order, shared = order[taken], longer
         if place <= 0:
             mark = np.zeros(count, dtype=bool)
-            mark[order[np.maximum(shared[:-1], shared[1:]) >= WINDOW]] = True
+            mark[order[np.maximum(shared[:-1], shared[1:]) >= window]] = True
             found.append(np.packbits(mark))
     for at in range(0, count, 1 << 15):
         end = min(at + (1 << 15), count)
@@ -163,16 +169,16 @@ def repeated_windows(columns: ByteColumns) -> Iterator[tuple[np.ndarray, np.ndar
         item, nearest = np.nonzero(marks[:, 1:-1] & ~marks[:, :-2])
         _, farthest = np.nonzero(marks[:, 1:-1] & ~marks[:, 2:])
         anchor = columns.all_anchors[at + item]
-        yield at + item, anchor - farthest, anchor - nearest + WINDOW
+        yield at + item, anchor - farthest, anchor - nearest + window
 
 
-def compared(parts: DataFrame) -> DataFrame:
+def compared(parts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``hash``, ``segment``, ``from``, ``to``: repeated bytes within segments around equal anchors.
 
     ``parts`` has ``hash``, ``segment``, ``anchor`` and the segment's ``bytes``, each segment once.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns, names = ByteColumns(), []
+        columns, names = ByteColumns(window), []
         for batch in batches:
             if len(batch):
                 columns.add(batch.column(2).to_numpy().astype(np.int64), batch.column(3).to_pylist())
@@ -193,14 +199,14 @@ def compared(parts: DataFrame) -> DataFrame:
     )
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``key`` and ``spans``, the byte ranges (``from``, ``to``) of a text that occur elsewhere too.
 
     ``texts`` has ``key`` (``text_key``) and ``text`` as bytes. Ranges may overlap. Texts without any
     are left out. A segment that occurs twice as a whole is repeated throughout. Only segments that
     differ around one anchor are sorted, and their text is cut out for that.
     """
-    runs = written(segments(texts), "segments")
+    runs = written(segments(texts, window), "segments")
     kinds = written(
         runs.groupBy("hash", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min("run").alias("run")),
         "segment-kinds",
@@ -220,7 +226,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     whole = runs.select("run", "length").join(kinds.where("copies > 1"), "run").select(
         "hash", "segment", F.lit(0).alias("from"), F.col("length").alias("to")
     )
-    repeated = written(compared(parts).unionByName(whole), "repeated-segments")
+    repeated = written(compared(parts, window).unionByName(whole), "repeated-segments")
     return (
         runs.join(repeated, ["hash", "segment"])
         .select("key", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
@@ -243,17 +249,19 @@ def without(text: bytes, spans: Iterable[dict]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text", whole_characters: bool = False) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, text_col: str = "text", whole_characters: bool = False, window: int = WINDOW,
+) -> DataFrame:
     """``docs`` with the struct ``repeats``: ``kept``, the bytes that stay, ``n_bytes`` and ``n_spans``.
 
-    A byte goes if it lies in a string of ``WINDOW`` bytes that also starts anywhere else, in this text
+    A byte goes if it lies in a string of ``window`` bytes that also starts anywhere else, in this text
     or another; every copy goes. Strings are judged on the input and never cross texts. A null text
-    is empty, and texts shorter than ``WINDOW`` stay whole. Ids and other columns are not read. With
+    is empty, and texts shorter than ``window`` stay whole. Ids and other columns are not read. With
     ``whole_characters``, a character of which a cut removes a part goes as a whole.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(text.alias("text")).select(text_key(F.col("text")).alias("key"), "text")
-    spans = written(repeated_spans(texts), "repeated-spans").withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    spans = written(repeated_spans(texts, window), "repeated-spans").withColumnsRenamed({"key": "_key", "spans": "_spans"})
 
     @F.pandas_udf("kept binary, n_bytes long, n_spans long")
     def cut(texts, spans):
@@ -274,12 +282,12 @@ def without_repeats(docs: DataFrame, text_col: str = "text", whole_characters: b
     )
 
 
-def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``; rows of which nothing is left go.
+def documents_without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with repeated passages of ``window`` bytes or more cut from ``text``; rows of which nothing is left go.
 
     ``n_chars`` is counted anew.
     """
-    cut = without_repeats(docs, whole_characters=True).withColumn(
+    cut = without_repeats(docs, whole_characters=True, window=window).withColumn(
         "text",
         F.when(F.col("repeats.n_spans") > 0, F.col("repeats.kept").cast("string")).otherwise(F.col("text")),
     )

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from faregrid.llm import (
     byte_bpe, exact_dedup, language_id, license_scan, order_minhash, packing, simhash, suffix_dedup,
     token_counts, url_filter,
@@ -65,20 +66,31 @@ def test_byte_pairs_equal_the_library(docs):
     assert got == Counter((i, tuple(library.encode_ordinary(t)), t.encode()) for i, t in PLAIN)
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    windows = Counter(t.encode()[k:k + 400] for _, t in PLAIN for k in range(len(t.encode()) - 399))
+@pytest.mark.parametrize("size", [400, 250])
+def test_repeated_passages_equal_brute_force(docs, size):
+    windows = Counter(t.encode()[k:k + size] for _, t in PLAIN for k in range(len(t.encode()) - size + 1))
     expected = Counter()
     for i, text in PLAIN:
         data = text.encode()
         gone = set()
-        for k in range(len(data) - 399):
-            if windows[data[k:k + 400]] > 1:
-                gone.update(range(k, k + 400))
+        for k in range(len(data) - size + 1):
+            if windows[data[k:k + size]] > 1:
+                gone.update(range(k, k + size))
         expected[i, bytes(b for k, b in enumerate(data) if k not in gone)] += 1
-    got = suffix_dedup.without_repeats(docs).select("doc_id", "repeats.kept").collect()
+    got = suffix_dedup.without_repeats(docs, window=size).select("doc_id", "repeats.kept").collect()
     assert Counter((r.doc_id, bytes(r.kept)) for r in got) == expected
 
 
+def test_pipeline_cuts_passages_of_51_words(spark):
+    # Made-up words: a shared passage of 51 words, shorter than 400 bytes, between texts of their own.
+    shared = " ".join(f"w{i * 37 % 1000:03}x" for i in range(51))
+    own = [" ".join(f"{name}{i}" for i in range(80)) for name in ("one", "two", "three", "four")]
+    rows = [(1, f"{own[0]}. {shared} {own[1]}", 0), (2, f"{own[2]}; {shared} {own[3]}", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: f"{own[0]}.{own[1]}", 2: f"{own[2]};{own[3]}"}
+
+
 def test_packing_is_whole_and_best_fit(docs):
     encoder, capacity = WordEncoder(tokenizer_file("word_bpe_49k.json")), 64
     whole = [len(encoder.encode(t.encode())) // 4 + 1 for _, t in PLAIN]
