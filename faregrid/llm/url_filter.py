@@ -16,6 +16,8 @@ RULES = (
     ("com", "/de/", "block"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: However far from the seeds, the rank of a host that they reach does not fall to zero.
+LEAST_RANK = 1e-300
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -62,29 +64,38 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
+def personalised_rank(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+) -> DataFrame:
     """``host`` and ``rank``: PageRank that restarts at the seeds.
 
     ``seeds`` has ``host`` and ``rank``, its share of the restarts. Each step passes a host's rank
     along its links in proportion to their weight. A host without links passes nothing on; this
-    lowers all ranks alike, and ranks are only compared with each other. After ``steps`` steps
-    what is left to move is below ``damping ** steps`` of the total.
+    lowers all ranks alike, and ranks are only compared with each other. Steps end when none has
+    reached a new host or changed any host's rank by more than ``tolerance`` of it, so ranks far
+    from the seeds are as exact as those near them.
     """
     out = links.groupBy("src").agg(F.sum("weight").alias("total"))
     shares = written(
         links.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")),
         "link-shares",
     )
-    restart = seeds.select("host", (F.col("rank") * (1 - damping)).alias("rank"))
+    none = F.lit(0.0)
+    restart = seeds.select("host", (F.col("rank") * (1 - damping)).alias("rank"), none.alias("before"))
     rank = seeds
-    for _ in range(steps):
+    while True:
         moved = shares.join(rank, shares["src"] == rank["host"]).select(
-            F.col("dst").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank")
+            F.col("dst").alias("host"), (F.col("share") * F.col("rank") * damping).alias("rank"), none.alias("before")
         )
+        before = rank.select("host", none.alias("rank"), F.col("rank").alias("before"))
         rank = written(
-            moved.unionByName(restart).groupBy("host").agg(F.sum("rank").alias("rank")), "host-ranks"
+            moved.unionByName(restart).unionByName(before).groupBy("host").agg(
+                F.greatest(F.sum("rank"), F.lit(LEAST_RANK)).alias("rank"), F.sum("before").alias("before")
+            ),
+            "host-ranks",
         )
-    return rank
+        if rank.where(F.abs(F.col("rank") - F.col("before")) > F.col("rank") * tolerance).isEmpty():
+            return rank.select("host", "rank")
 
 
 def judge_urls(

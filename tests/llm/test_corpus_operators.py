@@ -196,6 +196,15 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    # Made-up hosts: each links only to the next, and the last one is blocked.
+    hosts = [f"h{i}.net" for i in range(13)] + ["bad.com/de"]
+    pages = [(i, f"http://{a}/", f'<a href="http://{b}/">x</a>') for i, (a, b) in enumerate(zip(hosts, hosts[1:]))]
+    pages.append((13, "http://bad.com/de/1", ""))
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert len(got) == 14 and {(r.verdict, r.trust) for r in got} == {("block", 0.0)}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, exact_dedup.without_exact_duplicates, simhash.near_duplicate_groups,
     suffix_dedup.documents_without_repeats, packing.packed, order_minhash.fingerprints_with_edits,
