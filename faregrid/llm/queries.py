@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm import (
+    alignment,
     byte_bpe,
+    embedding_dedup,
     exact_dedup,
     language_id,
     license_scan,
@@ -85,3 +87,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "repeats.n_spans",
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def cross_tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens align in every document, and how usual their links are."""
+    aligned = alignment.aligned_tokens(_documents(spark, tables_dir))
+    digest = F.when(F.col("groups").isNull(), "").otherwise(F.sha2("groups", 256))
+    return alignment.link_strength(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and the group that they form."""
+    return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
