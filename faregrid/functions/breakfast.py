@@ -90,14 +90,22 @@ def nonempty_breakfast_price_list(column: str = "hotelresults") -> Column:
 def register_sql_function(spark: SparkSession, name: str = SQL_FUNCTION_NAME) -> str:
     """Make the list callable from SQL as ``name(hotelresults)`` for this session.
 
-    Any earlier function of that name is dropped first, so registering is repeatable. The
-    parameter is typed, so the analyzer rejects a call on anything but the nested result map
-    before a row is read.
+    Any earlier function of that name is dropped first, so registering is repeatable. The parameter has
+    the type of the nested result. Spark casts an argument of another type to it if it can, such as a
+    map with numbers written as text, and rejects others, such as a plain text, before a row is read.
+    Use :func:`faregrid.schema.require_hotelresults` where only the exact type will do.
     """
     spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
-    body = _sql_for(BREAKFAST_PRICE_LIST_OR_NULL_SQL, "hotelresults")
-    spark.sql(
-        f"CREATE TEMPORARY FUNCTION {name}(hotelresults {HOTELRESULTS_DDL}) "
-        f"RETURNS array<int> RETURN {body}"
-    )
+    spark.sql(f"CREATE TEMPORARY FUNCTION {name}{_SIGNATURE_AND_BODY}")
     return name
+
+
+def create_lasting_function(spark: SparkSession, name: str) -> None:
+    """Store the function in the catalog under ``name`` for all sessions, in place of an earlier one."""
+    spark.sql(f"CREATE OR REPLACE FUNCTION {name}{_SIGNATURE_AND_BODY}")
+
+
+_SIGNATURE_AND_BODY = (
+    f"(hotelresults {HOTELRESULTS_DDL}) RETURNS array<int> "
+    f"RETURN {_sql_for(BREAKFAST_PRICE_LIST_OR_NULL_SQL, 'hotelresults')}"
+)

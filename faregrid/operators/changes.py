@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.functions.breakfast import hotel_breakfast_minima
@@ -17,6 +17,11 @@ HOTEL_MINIMA_SQL = (
 )
 
 
+def hotel_minima(column: str = HOTELRESULTS) -> Column:
+    """Array of ``struct<hotelid:int, price:int>``: each listed hotel's lowest price, NULL if it has none."""
+    return F.expr(HOTEL_MINIMA_SQL.replace("{m}", f"`{column}`"))
+
+
 def breakfast_list_changes(searches: DataFrame) -> DataFrame:
     """Per search key and hotel, the differing breakfast prices of the rows that share the key.
 
@@ -43,7 +48,7 @@ def price_drop_alerts(searches: DataFrame) -> DataFrame:
     and hotel.
     """
     seen = (
-        searches.select(*KEY, F.inline(F.expr(HOTEL_MINIMA_SQL.replace("{m}", HOTELRESULTS))))
+        searches.select(*KEY, F.inline(hotel_minima()))
         .where(F.col("price").isNotNull())
         .groupBy(*KEY, "hotelid")
         .agg(F.min("price").alias("price"))
@@ -64,3 +69,37 @@ def price_drop_alerts(searches: DataFrame) -> DataFrame:
         F.col(f"before.{UNIX_TIME}").alias("previous_seen_at"),
         F.col("before.price").alias("previous_price"),
     )
+
+
+def last_price_before_search(searches: DataFrame, span_seconds: int = 3600) -> DataFrame:
+    """Per hotel entry of every search, its price and the latest one that an earlier search showed.
+
+    Searches in the same second don't see each other; of several prices in one second the lowest
+    counts. Time is cut into spans: a search looks for the latest earlier price within its span, and
+    takes over what the spans before it end with if there is none. So no task gets all entries of a
+    hotel, only those of one span.
+    """
+    entries = searches.select(USERID, UNIX_TIME, F.inline(hotel_minima())).withColumn(
+        "_span", F.floor(F.col(UNIX_TIME) / span_seconds)
+    )
+    # The latest sighting, and in it the lowest price, is the greatest of these.
+    sighting = F.when(F.col("price").isNotNull(), F.struct(F.col(UNIX_TIME).alias("at"), (-F.col("price")).alias("low")))
+    earlier = Window.partitionBy("hotelid", "_span").orderBy(UNIX_TIME).rangeBetween(Window.unboundedPreceding, -1)
+    spans_before = Window.partitionBy("hotelid").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = entries.groupBy("hotelid", "_span").agg(F.max(sighting).alias("_last")).select(
+        "hotelid", "_span", F.max("_last").over(spans_before).alias("_carried")
+    )
+    found = entries.withColumn("_seen", F.max(sighting).over(earlier)).join(carried, ["hotelid", "_span"])
+    last = F.coalesce("_seen", "_carried")
+    return found.select(
+        USERID, UNIX_TIME, "hotelid", "price", last["at"].alias("last_seen_at"), (-last["low"]).alias("last_price")
+    )
+
+
+def changed_minima(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Advertiser and hotel pairs whose ``cheapest_price`` differs between two tables of minima."""
+    pair = ["advertiser", "hotelid"]
+    both = before.withColumnRenamed("cheapest_price", "price_before").join(
+        after.withColumnRenamed("cheapest_price", "price_after"), pair, "full"
+    )
+    return both.where(~F.col("price_before").eqNullSafe(F.col("price_after"))).select(*pair, "price_before", "price_after")

@@ -18,13 +18,16 @@ from faregrid.operators import (
     changes,
     competition,
     flatten,
+    forecast,
     graph,
     learning,
+    names,
     pricing,
     quality,
 )
+from faregrid.plans.ingest import write_searches
 from faregrid.schema import require_hotelresults
-from faregrid.session import fresh_dir
+from faregrid.session import fresh_dir, written
 from faregrid.sources import nested_text
 from faregrid.sources.searches import read_searches, table_path
 
@@ -239,6 +242,28 @@ def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.price_drop_alerts(searches(spark, tables_dir))
 
 
+def last_price_before_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hotel that a search lists, the latest price that an earlier search showed."""
+    return changes.last_price_before_search(searches(spark, tables_dir))
+
+
+def hotel_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hotel's price for the week to come, and as a test for the last stored week."""
+    return forecast.hotel_price_forecast(searches(spark, tables_dir))
+
+
+def weekly_users_from_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of every seven days, from one stored sketch per day."""
+    return approx.weekly_users(written(approx.user_sketches(searches(spark, tables_dir)), "user-sketches"))
+
+
+def unify_advertiser_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the searches anew, by day, with one spelling per advertiser; returns that table."""
+    table_dir = fresh_dir(spark, "unified-searches")
+    write_searches(names.unify_advertiser_names(searches(spark, tables_dir)), table_dir)
+    return read_searches(spark, table_dir)
+
+
 def user_search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's searches split into sessions at gaps over 30 minutes."""
     return activity.user_search_sessions(searches(spark, tables_dir))

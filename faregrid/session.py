@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,27 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`written` whose tables are removed at the end.
+
+    For steps whose result is stored elsewhere by then.
+    """
+    folders: list[str] = []
+
+    def keep(rows: DataFrame, purpose: str) -> DataFrame:
+        folders.append(fresh_dir(spark, purpose))
+        rows.write.option("compression", "zstd").parquet(folders[-1])
+        return spark.read.schema(rows.schema).parquet(folders[-1])
+
+    try:
+        yield keep
+    finally:
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
     jvm = spark.sparkContext._jvm
