@@ -204,9 +204,15 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``texts`` has ``key`` (``text_key``) and ``text`` as bytes. Ranges may overlap. Texts without any
     are left out. A segment that occurs twice as a whole is repeated throughout. Only segments that
-    differ around one anchor are sorted, and their text is cut out for that.
+    differ around one anchor are sorted, and their text is cut out for that. Most anchors occur once, so
+    their segments can't be repeated; they are left out before anything is stored.
     """
-    runs = written(segments(texts, window), "segments")
+    found = segments(texts, window)
+    shared = written(
+        found.groupBy("hash").agg(F.count(F.lit(1)).alias("segments")).where("segments > 1").select("hash"),
+        "shared-anchors",
+    )
+    runs = written(found.join(shared, "hash", "left_semi").select(*RUN_FIELDS), "segments")
     kinds = written(
         runs.groupBy("hash", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min("run").alias("run")),
         "segment-kinds",
