@@ -33,7 +33,7 @@ from faregrid.sources.searches import (
     table_path,
 )
 
-STAGING_VIEW = "tmp_raw_search_results"
+STAGING_VIEW = "searches_being_loaded"
 
 # A line counts for its day when it arrives before the day's end plus this grace period.
 DAILY_GRACE_SECONDS = 2 * SECONDS_PER_DAY

@@ -41,7 +41,7 @@ def test_ingest_counts_and_rerun_gives_same_table(spark, small_dir):
     assert first.raw_count == lines.count()
     assert first.clean_count == sum(first_rows.values())
     assert _rows(read_searches(spark, table)) == first_rows
-    assert "tmp_raw_search_results" not in [t.name for t in spark.catalog.listTables()]
+    assert "searches_being_loaded" not in [t.name for t in spark.catalog.listTables()]
     import os
 
     assert all(d.startswith(("date_of_search=", "_", ".")) for d in os.listdir(table))
