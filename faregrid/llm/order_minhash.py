@@ -19,8 +19,10 @@ PIECE = 5
 SKETCHES = 64
 TUPLE = 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Where each sketch starts to count.
-MARKS = np.random.default_rng(7).integers(0, 1 << 64, size=SKETCHES, dtype=np.uint64)
+#: Each sketch multiplies the pieces' hashes by its own odd number and so puts them in its own order.
+FACTORS = np.random.default_rng(7).integers(0, 1 << 31, size=SKETCHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+#: Hashes that are compared at once.
+CELLS = 1 << 17
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -55,17 +57,23 @@ def numbered_pieces(text: str, piece: int = PIECE) -> np.ndarray:
 def signature(text: str) -> np.ndarray:
     """``SKETCHES`` 32-bit values; equal texts have equal signatures.
 
-    The pieces' hashes lie on a circle. Each sketch has its own mark there and takes the first
-    ``TUPLE`` pieces after it: the smallest, if hashes are counted from the mark. One sort serves all
-    sketches.
+    Each sketch orders all pieces anew and takes the ``TUPLE`` smallest.
     """
     codes = numbered_pieces(text)
     count = len(codes)
     if not count:
         return np.zeros(SKETCHES, dtype=np.uint32)
-    order = np.argsort(codes)
-    after = np.searchsorted(codes[order], MARKS)
-    chosen = np.sort(order[(after[:, None] + np.arange(min(TUPLE, count))) % count], axis=1)
+    short = (codes >> np.uint64(32)).astype(np.uint32)
+    chosen = np.empty((SKETCHES, min(TUPLE, count)), dtype=np.int64)
+    step = max(1, CELLS // count)
+    for start in range(0, SKETCHES, step):
+        hashes = np.multiply.outer(FACTORS[start:start + step], short)
+        sketch = np.arange(len(hashes))
+        for k in range(chosen.shape[1]):
+            smallest = hashes.argmin(axis=1)
+            chosen[start:start + step, k] = smallest
+            hashes[sketch, smallest] = np.iinfo(np.uint32).max
+    chosen.sort(axis=1)
     total = np.arange(SKETCHES, dtype=np.uint64)
     for places in chosen.T:
         total = _mix(total * _FACTOR + codes[places])
