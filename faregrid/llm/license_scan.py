@@ -2,42 +2,34 @@
 
 from __future__ import annotations
 
+import json
+import re
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.llm.license_texts import NOTICES
+
 #: Phrases whose words, standing next to each other, name a licence.
 PHRASES = (
     ("under the mit license", "mit"),
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 )
-#: Opening sentences of common licence notices.
-TEMPLATES = (
-    ("Released under the MIT License", "mit"),
-    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-     "and associated documentation files, to deal in the Software without restriction", "mit"),
-    ("Licensed under the Apache License, Version 2.0", "apache-2"),
-    ("You may not use this file except in compliance with the License", "apache-2"),
-    ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
-    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-     "License", "cc-by-nc"),
-    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
-    ("This work is licensed under the GNU General Public License, version 3", "gpl-3"),
-    ("You can redistribute it and/or modify it under the terms of the GNU General Public License as "
-     "published by the Free Software Foundation, either version 3 of the License", "gpl-3"),
-    ("Redistribution and use in source and binary forms, with or without modification, are permitted "
-     "provided that the following conditions are met", "bsd"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License", "mpl-2"),
-)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LINE_BREAK = r"(?>\r\n|\r|\n)"
 #: Sentence ends, and lines that have no words, such as blank ones in a comment. Other line breaks wrap.
 BLOCK_ENDS = rf"(?<=[.!?])[\x20\x09\r\n]+|{LINE_BREAK}[^\r\n0-9a-z\x80-\x{{10FFFF}}]*{LINE_BREAK}"
-#: A longer block is read in parts of this many words that overlap by half.
-BLOCK_WORDS = 128
+#: The same for the notices' own texts.
+NOTICE_ENDS = r"(?<=[.!?])\s+|\n\s*\n"
+#: Shorter sentences of a notice name no licence by themselves.
+LEAST_WORDS = 5
+#: A long block is read in parts that overlap by half: this many words, or more for long notices.
+PART_WORDS = 128
+#: A larger table of notices is joined by shuffling, not by sending it to every executor.
+BROADCAST_BYTES = 16 << 20
 
 
 def spaced_words(text: Column) -> Column:
@@ -66,12 +58,17 @@ def _places(words: Column, phrase: str) -> Column:
     return F.when(padded.contains(f" {phrase} "), found)
 
 
-def template_tokens(templates=TEMPLATES) -> list[set[str]]:
-    """Distinct words of each template."""
-    def words(text: str) -> set[str]:
-        return set("".join(c if c.isalnum() else " " for c in text.lower()).split())
-
-    return [words(text) for text, _ in templates]
+def notice_sentences(notices=NOTICES) -> list[tuple[str, list[str]]]:
+    """Each notice's sentences as ``(label, words)``; a notice is known by any one of them."""
+    sentences = []
+    for label, text in notices:
+        for sentence in re.split(NOTICE_ENDS, text.strip()):
+            words = re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ", sentence)
+            words = words.translate(str.maketrans(UPPER, LOWER)).split(" ")
+            words = [word for word in words if word]
+            if len(words) >= LEAST_WORDS:
+                sentences.append((label, words))
+    return sentences
 
 
 def frequency_order(words: DataFrame, tokens: set[str]) -> list[str]:
@@ -90,57 +87,96 @@ def frequency_order(words: DataFrame, tokens: set[str]) -> list[str]:
     return sorted(tokens, key=lambda t: (seen.get(t, 0), t))
 
 
-def contained_templates(text: Column, order: list[str], templates=TEMPLATES, threshold: float = 0.8) -> Column:
-    """Structs (``label``, ``score``) of the templates that some block of the text mostly contains.
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small table from values in the plan."""
+    contents = json.dumps(rows)
+    table = spark.range(1).select(F.inline(F.from_json(F.lit(contents), f"array<struct<{schema}>>")))
+    return F.broadcast(table) if len(contents) < BROADCAST_BYTES else table.hint("merge")
 
-    A block is a sentence, or what stands between blank lines, however its lines are wrapped or marked
-    as comments; ``score`` is the share of the template's distinct words in it, at least ``threshold``.
-    With all words in ``order``, rare ones first, a block that reaches the threshold must share one of
-    the template's first few words (prefix filter) and hold enough of its words at all (length filter).
-    At the first shared word, the words that follow on either side must still suffice (positional
-    filter). What passes is counted in full, so nothing is missed.
-    """
-    ranked = []
-    for tokens, (_, label) in zip(template_tokens(templates), templates):
-        row = sorted(tokens, key=order.index)
-        least = ceil(threshold * len(row))
-        ranked.append((row, row[:len(row) - least + 1], least, label))
-    rare = sorted({t for _, prefix, _, _ in ranked for t in prefix}, key=order.index)
-    has_rare = rf"(?<![0-9a-z\x80-\x{{10FFFF}}])(?:{'|'.join(rare)})(?![0-9a-z\x80-\x{{10FFFF}}])"
-    every_word = F.array(*map(F.lit, order))
-
-    def pieces(block: Column) -> Column:
-        words = F.split(spaced_words(block), " ")
-        step = BLOCK_WORDS // 2
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - step - 1, F.lit(0)), F.lit(step))
-        return F.transform(starts, lambda s: F.array_intersect(every_word, F.slice(words, s + 1, BLOCK_WORDS)))
-
-    def matches(block: Column) -> Column:
-        found = []
-        for row, prefix, least, label in ranked:
-            template = F.array(*map(F.lit, row))
-            first = F.element_at(F.array_intersect(F.array(*map(F.lit, prefix)), block), 1)
-            left = F.least(
-                F.lit(len(row)) - F.array_position(template, first),
-                F.size(block) - F.array_position(block, first),
-            )
-            shared = F.size(F.array_intersect(template, block))
-            found.append(F.when(
-                (F.size(block) >= least) & F.arrays_overlap(F.array(*map(F.lit, prefix)), block)
-                & (left + 1 >= least) & (shared >= least),
-                F.struct(F.lit(label).alias("label"), (shared / len(row)).alias("score")),
-            ))
-        return F.array_compact(F.array(*found))
 
-    lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    blocks = F.filter(F.split(lower, BLOCK_ENDS), lambda b: b.rlike(has_rare))
-    found = F.flatten(F.transform(F.flatten(F.transform(blocks, pieces)), matches))
-    return F.when(lower.rlike(has_rare), found).otherwise(F.array().cast("array<struct<label:string,score:double>>"))
+def _parts(words: Column, spans: list[int]) -> Column:
+    """What notices are compared with: the block whole, and in overlapping parts if it is long.
+
+    A notice with a ``span`` from ``low`` to ``high`` is compared with a part. Each block is whole
+    for notices whose span it doesn't exceed, and in parts of ``span`` words for the others.
+    """
+    def part(words: Column, low: Column, high: Column) -> Column:
+        return F.struct(F.array_distinct(words).alias("words"), low.cast("int").alias("low"), high.cast("int").alias("high"))
+
+    size = F.size(words)
+    none = F.array().cast("array<struct<words:array<string>,low:int,high:int>>")
+    parts = [F.when(size <= spans[-1], F.array(part(words, size, F.lit(spans[-1])))).otherwise(none)]
+    for span in spans:
+        starts = F.sequence(F.lit(1), size - span // 2, F.lit(span // 2))
+        cut = F.transform(starts, lambda s, span=span: part(F.slice(words, s, span), F.lit(span), F.lit(span)))
+        parts.append(F.when(size > span, cut).otherwise(none))
+    return F.concat(*parts)
+
+
+def contained_notices(rows: DataFrame, notices=NOTICES, threshold: float = 0.8) -> DataFrame:
+    """``label`` and ``score`` of every notice that some block of a text mostly contains.
+
+    ``rows`` has a column ``text``; its other columns are kept. A block is a sentence, or what stands
+    between blank lines, however its lines are wrapped or marked as comments; ``score`` is the share
+    of a notice sentence's distinct words in it, at least ``threshold``.
+
+    Blocks and notices are joined by their words. With all notice words in one order, rare ones
+    first, a block that reaches the threshold must share one of the sentence's first few words
+    (prefix filter) and be long enough (length filter). From the first shared word on, both sides must
+    have enough words left (positional filter). What passes is counted in full, so nothing is missed.
+    """
+    spark = rows.sparkSession
+    sentences = notice_sentences(notices)
+    order = frequency_order(
+        rows.select(spaced_words(F.col("text")).alias("words")), {w for _, words in sentences for w in words}
+    )
+    place = {word: i for i, word in enumerate(order)}
+    known, prefixes, spans = [], [], {PART_WORDS}
+    for number, (label, words) in enumerate(sentences):
+        ranked = sorted(set(words), key=place.__getitem__)
+        least, span = ceil(threshold * len(ranked)), PART_WORDS
+        while span < 2 * len(words):
+            span *= 2
+        spans.add(span)
+        known.append({"notice": number, "label": label, "ranked": ranked, "least": least})
+        prefixes += [
+            {"token": word, "notice": number, "least_words": least, "span": span}
+            for word in ranked[:len(ranked) - least + 1]
+        ]
+    if not known:
+        return rows.drop("text").select("*", F.lit("").alias("label"), F.lit(0.0).alias("score")).limit(0)
+    known = _table(spark, known, "notice:int,label:string,ranked:array<string>,least:int")
+    prefixes = _table(spark, prefixes, "token:string,notice:int,least_words:int,span:int")
+
+    others = [c for c in rows.columns if c != "text"]
+    lower = F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, LOWER)
+    parts = (
+        rows.select(*others, F.explode(F.split(lower, BLOCK_ENDS)).alias("block"))
+        .select(*others, F.split(spaced_words(F.col("block")), " ").alias("block"))
+        .select(*others, F.inline(_parts(F.col("block"), sorted(spans))))
+    )
+    candidates = (
+        parts.select("*", F.explode("words").alias("token"))
+        .join(prefixes, "token")
+        .where(F.col("span").between(F.col("low"), F.col("high")) & (F.size("words") >= F.col("least_words")))
+        .join(known, "notice")
+        .withColumn("own", F.array_intersect(F.array(*map(F.lit, order)), "words"))
+    )
+    left = F.least(
+        F.size("ranked") - F.array_position("ranked", F.col("token")),
+        F.size("own") - F.array_position("own", F.col("token")),
+    )
+    return (
+        candidates.withColumn("shared", F.array_intersect("ranked", "words"))
+        .where((F.get("shared", F.lit(0)) == F.col("token")) & (left + 1 >= F.col("least")))
+        .where(F.size("shared") >= F.col("least"))
+        .select(*others, "label", (F.size("shared") / F.size("ranked")).alias("score"))
+    )
 
 
 def license_labels(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    phrases=PHRASES, templates=TEMPLATES, threshold: float = 0.8,
+    phrases=PHRASES, notices=NOTICES, threshold: float = 0.8,
 ) -> DataFrame:
     """Per row: its licences by phrase (``base_labels``) and by phrase or notice (``labels``).
 
@@ -148,30 +184,34 @@ def license_labels(
     ``last_word`` are the smallest and largest word number at which one starts, or null. ``score`` is
     1 for a phrase, else the largest share of a notice's words in one block, or 0. Labels are distinct,
     sorted and joined by commas; without any they are empty strings. A null text is an empty one.
-    Every row is judged by itself, so repeated ids stay apart.
+    Rows that repeat an id are judged by their own texts.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    tokens = set().union(*template_tokens(templates))
-    order = frequency_order(rows.select(spaced_words(F.col("text")).alias("words")), tokens)
-    found = rows.select(
-        "doc_id",
-        spaced_words(F.col("text")).alias("words"),
-        contained_templates(F.col("text"), order, templates, threshold).alias("notices"),
-    ).select(
-        "doc_id", "words", "notices",
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
+    noticed = (
+        contained_notices(rows, notices, threshold)
+        .groupBy("doc_id", "digest")
+        .agg(F.collect_set("label").alias("noticed"), F.max("score").alias("notice_score"))
+        .withColumnsRenamed({"doc_id": "noticed_id", "digest": "noticed_digest"})
+    )
+    found = rows.select("doc_id", "digest", spaced_words(F.col("text")).alias("words")).select(
+        "doc_id", "digest", "words",
         *[_places(F.col("words"), phrase).alias(f"p{i}") for i, (phrase, _) in enumerate(phrases)],
     )
     places = [F.col(f"p{i}") for i in range(len(phrases))]
     base = F.array_compact(F.array(*[F.when(p.isNotNull(), F.lit(label)) for p, (_, label) in zip(places, phrases)]))
-    labels = F.array_union(base, F.transform("notices", lambda n: n["label"]))
-    score = F.coalesce(F.array_max(F.transform("notices", lambda n: n["score"])), F.lit(0.0))
-    return found.select(
-        "doc_id",
+    judged = found.select(
+        "doc_id", "digest",
         F.when(F.col("words") == "", 0).otherwise(_spaces(F.col("words")) + 1).cast("long").alias("n_words"),
         sum((F.coalesce(p["places"], F.lit(0)) for p in places), F.lit(0)).cast("long").alias("n_base"),
         F.array_min(F.array(*[p["first"] for p in places])).alias("first_word"),
         F.array_max(F.array(*[p["last"] for p in places])).alias("last_word"),
-        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_distinct(base).alias("base"),
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("noticed_id")) & F.col("digest").eqNullSafe(F.col("noticed_digest"))
+    labels = F.array_union("base", F.coalesce("noticed", F.array().cast("array<string>")))
+    return judged.join(noticed, same, "left").select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.array_join(F.array_sort("base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.when(F.size(base) > 0, 1.0).otherwise(score).alias("score"),
+        F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce("notice_score", F.lit(0.0))).alias("score"),
     )

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import statistics
 import sys
 import textwrap
 from collections import Counter
@@ -170,6 +172,35 @@ def test_edited_copies_follow_descending_ids(docs):
     assert order_minhash.likeness(*map(order_minhash.signature, ("same text", "same text"))) == 1
 
 
+@pytest.mark.parametrize("size, spread", [(15, 0.065), (40, 0.065), (200, 0.065)])
+def test_likeness_of_short_texts_is_steady(size, spread):
+    # Made-up letters: the last third of each text is replaced.
+    draw = random.Random(5)
+    found = []
+    for _ in range(400):
+        text, other = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz  ", k=size)) for _ in range(2))
+        found.append(order_minhash.likeness(*map(order_minhash.signature, (text, order_minhash.edited(text, other)))))
+    assert statistics.stdev(found) < spread
+
+
+def test_signatures_equal_a_plain_version():
+    text = "a text with some words, and some words again, and some words again"
+    codes = [int(c) for c in order_minhash.numbered_pieces(text)]
+    wide = 1 << 64
+
+    def mix(x):
+        x = (x ^ (x >> 31)) * int(order_minhash._FACTOR) % wide
+        return x ^ (x >> 29)
+
+    expected = []
+    for sketch, factor in enumerate(map(int, order_minhash.FACTORS)):
+        smallest = sorted(range(len(codes)), key=lambda i: (codes[i] >> 32) * factor % (1 << 32))[:order_minhash.TUPLE]
+        for place in sorted(smallest):
+            sketch = mix((sketch * int(order_minhash._FACTOR) + codes[place]) % wide)
+        expected.append(sketch >> 32)
+    assert order_minhash.signature(text).tolist() == expected
+
+
 @pytest.mark.parametrize("text, base, labels", [
     ("Released under the MIT License.", "mit", "mit"),
     ("This work is licensed under GNU General Public License, version 3.", "", "gpl-3"),
@@ -180,6 +211,54 @@ def test_licences(spark, text, base, labels):
     assert (row.base_labels, row.labels) == (base, labels)
 
 
+def plain_licences(text, notices, threshold=0.8):
+    """All columns of a text without long blocks, found by comparing every block with every notice."""
+    lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+    places, base, labels, score = [], set(), set(), 0.0
+    for phrase, label in license_scan.PHRASES:
+        phrase = phrase.split()
+        found = [i for i in range(len(words)) if words[i:i + len(phrase)] == phrase]
+        places += found
+        base |= {label} if found else set()
+    for block in re.split(r"(?<=[.!?])\s+|\n[^\n0-9a-z\x80-\U0010FFFF]*\n", lower):
+        block = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", block))
+        for label, sentence in license_scan.notice_sentences(notices):
+            share = len(block & set(sentence)) / len(set(sentence))
+            if share >= threshold:
+                labels.add(label)
+                score = max(score, share)
+    return (
+        len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
+        ",".join(sorted(base | labels)), 1.0 if base else score,
+    )
+
+
+def test_licence_columns_equal_a_plain_version(spark):
+    # Made-up documents: notices with some words left out or replaced, between other sentences.
+    draw = random.Random(3)
+    texts = [None, "", "under the MIT license under the MIT license", "Cc by NC. Apache License, version 2!"]
+    for _ in range(150):
+        _, notice = draw.choice(license_scan.NOTICES)
+        lost = draw.choice((0, 0.1, 0.2, 0.3))
+        words = [draw.choice(("", "other")) if draw.random() < lost else w for w in notice.split(" ")]
+        texts.append(f"Some words stand here. {' '.join(words)}\n\nThe license of the software is free to use.")
+    table = spark.createDataFrame(list(enumerate(texts)) + [(None, texts[9]), (9, texts[9])], "doc_id long, text string")
+    got = Counter(tuple(r) for r in license_scan.license_labels(table).collect())
+    plain = [(i, *plain_licences(t, license_scan.NOTICES)) for i, t in enumerate(texts)]
+    assert got == Counter([*plain, (None, *plain[9][1:]), plain[9]])
+
+
+def test_long_notices_in_long_blocks(spark):
+    # Made-up notice of 1,000 words without a sentence end, alone and within a longer text.
+    notice = " ".join(f"term{i * 7919 % 1000}" for i in range(1000))
+    around = " ".join(f"word{i}" for i in range(3000))
+    texts = [(1, notice), (2, f"{around} {notice} {around}"), (3, around), (4, notice[:len(notice) // 2])]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = license_scan.license_labels(table, notices=[("own", notice), ("mit", "Released under the MIT License")])
+    assert {r.doc_id: r.labels for r in got.collect()} == {1: "own", 2: "own", 3: "", 4: ""}
+
+
 def test_url_rules_and_trust(spark):
     # Made-up hosts: one links to a blocked host, one is linked from an allowed host.
     pages = spark.createDataFrame([
