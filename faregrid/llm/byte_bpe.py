@@ -2,7 +2,7 @@
 
 A text is split into words by the tokenizer's pattern, and each word into bytes. The two
 neighbours with the lowest rank merge, again and again, until no neighbours have a rank. Bytes are
-held as pairs of hexadecimal digits, so a merge joins two strings.
+pairs of hexadecimal digits, and a merge removes the cut between two pieces.
 """
 
 from __future__ import annotations
@@ -17,11 +17,39 @@ from pyspark.sql import functions as F
 from faregrid.functions.arrays import let
 from faregrid.llm.tokens import tokenizer_file
 
+#: Letters and numbers of Unicode 14 to 16, which Java 17 does not know as such.
+NEW_LETTERS = (
+    r"\x{870}-\x{887}\x{889}-\x{88E}\x{8B5}\x{8C8}-\x{8C9}\x{C5D}\x{CDD}\x{170D}\x{171F}\x{1B4C}"
+    r"\x{1C89}-\x{1C8A}\x{2C2F}\x{2C5F}\x{9FFD}-\x{9FFF}\x{A7C0}-\x{A7C1}\x{A7CB}-\x{A7CD}"
+    r"\x{A7D0}-\x{A7D1}\x{A7D3}\x{A7D5}-\x{A7DC}\x{A7F2}-\x{A7F4}\x{10570}-\x{1057A}"
+    r"\x{1057C}-\x{1058A}\x{1058C}-\x{10592}\x{10594}-\x{10595}\x{10597}-\x{105A1}\x{105A3}-\x{105B1}"
+    r"\x{105B3}-\x{105B9}\x{105BB}-\x{105BC}\x{105C0}-\x{105F3}\x{10780}-\x{10785}\x{10787}-\x{107B0}"
+    r"\x{107B2}-\x{107BA}\x{10D4A}-\x{10D65}\x{10D6F}-\x{10D85}\x{10EC2}-\x{10EC4}\x{10F70}-\x{10F81}"
+    r"\x{11071}-\x{11072}\x{11075}\x{1123F}-\x{11240}\x{11380}-\x{11389}\x{1138B}\x{1138E}"
+    r"\x{11390}-\x{113B5}\x{113B7}\x{113D1}\x{113D3}\x{11740}-\x{11746}\x{11AB0}-\x{11ABF}"
+    r"\x{11BC0}-\x{11BE0}\x{11F02}\x{11F04}-\x{11F10}\x{11F12}-\x{11F33}\x{12F90}-\x{12FF0}\x{1342F}"
+    r"\x{13441}-\x{13446}\x{13460}-\x{143FA}\x{16100}-\x{1611D}\x{16A70}-\x{16ABE}\x{16D40}-\x{16D6C}"
+    r"\x{18CFF}\x{1AFF0}-\x{1AFF3}\x{1AFF5}-\x{1AFFB}\x{1AFFD}-\x{1AFFE}\x{1B11F}-\x{1B122}\x{1B132}"
+    r"\x{1B155}\x{1DF00}-\x{1DF1E}\x{1DF25}-\x{1DF2A}\x{1E030}-\x{1E06D}\x{1E290}-\x{1E2AD}"
+    r"\x{1E4D0}-\x{1E4EB}\x{1E5D0}-\x{1E5ED}\x{1E5F0}\x{1E7E0}-\x{1E7E6}\x{1E7E8}-\x{1E7EB}"
+    r"\x{1E7ED}-\x{1E7EE}\x{1E7F0}-\x{1E7FE}\x{2A6DE}-\x{2A6DF}\x{2B735}-\x{2B739}\x{2EBF0}-\x{2EE5D}"
+    r"\x{31350}-\x{323AF}"
+)
+NEW_NUMBERS = (
+    r"\x{10D40}-\x{10D49}\x{116D0}-\x{116E3}\x{11BF0}-\x{11BF9}\x{11F50}-\x{11F59}\x{16130}-\x{16139}"
+    r"\x{16AC0}-\x{16AC9}\x{16D70}-\x{16D79}\x{1CCF0}-\x{1CCF9}\x{1D2C0}-\x{1D2D3}\x{1E4F0}-\x{1E4F9}"
+    r"\x{1E5F1}-\x{1E5FA}"
+)
+LETTER = rf"[\p{{L}}[\x{{870}}-\x{{323AF}}&&[{NEW_LETTERS}]]]"
+NUMBER = rf"[\p{{N}}[\x{{10D40}}-\x{{1E5FA}}&&[{NEW_NUMBERS}]]]"
+OTHER = rf"[[^\s\p{{L}}\p{{N}}]&&[\x00-\x{{86F}}[^{NEW_LETTERS}{NEW_NUMBERS}]]]"
 #: The split pattern of the tokenizer, with white space as in Unicode.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PATTERN = rf"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?{OTHER}+|\s+(?!\S)|\s+"
 SLOTS = 8192
 NO_RANK = (1 << 31) - 1
-STATE = "struct<pieces:array<string>,ranks:array<int>>"
+#: A cut's key is its rank times this, plus its place.
+PLACES = 1 << 32
+STATE = "struct<cuts:array<int>,keys:array<bigint>>"
 
 
 def read_ranks(contents: str) -> dict[bytes, int]:
@@ -29,17 +57,21 @@ def read_ranks(contents: str) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(str.split, contents.splitlines())}
 
 
-def lookup(entries: dict[str, object], value_type: str):
-    """A literal map with constant-time access, as a function from key to value or null.
+def slots(entries: dict[str, object], value_type: str) -> Column:
+    """A literal map with constant-time access, for ``find``.
 
     Spark searches a map from front to back, so the entries are dealt over ``SLOTS`` small maps by
     their key's checksum.
     """
-    slots: list[dict] = [{} for _ in range(SLOTS)]
+    dealt: list[dict] = [{} for _ in range(SLOTS)]
     for key, value in entries.items():
-        slots[zlib.crc32(key.encode()) % SLOTS][key] = value
-    table = F.from_json(F.lit(json.dumps(slots, ensure_ascii=False)), f"array<map<string,{value_type}>>")
-    return lambda key: F.try_element_at(F.get(table, (F.crc32(key.cast("binary")) % SLOTS).cast("int")), key)
+        dealt[zlib.crc32(key.encode()) % SLOTS][key] = value
+    return F.from_json(F.lit(json.dumps(dealt, ensure_ascii=False)), f"array<map<string,{value_type}>>")
+
+
+def find(table: Column, key: Column) -> Column:
+    """The value of ``key`` in ``slots``, or null."""
+    return F.try_element_at(F.get(table, (F.crc32(key.cast("binary")) % SLOTS).cast("int")), key)
 
 
 class BytePairCodec:
@@ -47,56 +79,61 @@ class BytePairCodec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.pieces = {rank: token.hex().upper() for token, rank in ranks.items()}
-        self.rank = lookup({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
-
-    def _pair_rank(self, joined: Column) -> Column:
-        return F.coalesce(self.rank(joined), F.lit(NO_RANK))
-
-    def _merge(self, state: Column) -> Column:
-        """Join the leftmost pair of lowest rank; only the ranks beside it change."""
-        pieces, ranks = state["pieces"], state["ranks"]
-
-        def at(place: Column) -> Column:
-            def joined(new: Column) -> Column:
-                before = F.when(place > 1, F.array(self._pair_rank(F.concat(F.get(pieces, place - 2), new))))
-                after = F.when(
-                    place < F.size(ranks), F.array(self._pair_rank(F.concat(new, F.get(pieces, place + 1))))
-                )
-                none = F.array().cast("array<int>")
-                return F.struct(
-                    F.concat(
-                        F.slice(pieces, 1, place - 1), F.array(new), F.slice(pieces, place + 2, F.size(pieces))
-                    ).alias("pieces"),
-                    F.concat(
-                        F.slice(ranks, 1, F.greatest(place - 2, F.lit(0))),
-                        F.coalesce(before, none), F.coalesce(after, none),
-                        F.slice(ranks, place + 2, F.size(pieces)),
-                    ).alias("ranks"),
-                )
-
-            return let(F.concat(F.get(pieces, place - 1), F.get(pieces, place)), joined, STATE)
-
-        lowest = F.array_min(ranks)
-        return F.when(lowest < NO_RANK, let(F.array_position(ranks, lowest).cast("int"), at, STATE)).otherwise(state)
+        self.ranks = slots({token.hex().upper(): rank for token, rank in ranks.items()}, "int")
 
     def encode_word(self, word: Column) -> Column:
-        """Token ids of one word."""
-        def merged(digits: Column) -> Column:
-            pieces = F.regexp_extract_all(digits, F.lit("(..)"), F.lit(1))
-
-            def fold(pieces: Column) -> Column:
-                pairs = F.sequence(F.lit(1), F.size(pieces) - 1)
-                ranks = F.transform(
-                    pairs, lambda i: self._pair_rank(F.concat(F.get(pieces, i - 1), F.get(pieces, i)))
+        """Token ids of one word.
+
+        The pieces lie between ``cuts``, which are byte positions. Each inner cut has a key: the rank
+        of the two pieces beside it, joined, and then its place, so the smallest key is the leftmost
+        cut of the lowest rank. Removing a cut changes only the keys of the cuts next to it.
+        """
+        def merged(ranks: Column, digits: Column) -> Column:
+            def rank(start: Column, end: Column) -> Column:
+                return find(ranks, F.substring(digits, start * 2 + 1, (end - start) * 2))
+
+            def key(start: Column, cut: Column, end: Column) -> Column:
+                return F.coalesce(rank(start, end), F.lit(NO_RANK)).cast("long") * PLACES + cut
+
+            def without(state: Column, lowest: Column) -> Column:
+                cuts, cut = state["cuts"], (lowest % PLACES).cast("int")
+
+                def at(place: Column) -> Column:
+                    before, after = F.get(cuts, place - 2), F.get(cuts, place)
+                    keys = F.transform(
+                        F.array_remove(state["keys"], lowest),
+                        lambda k: F.when(k % PLACES == before, key(F.get(cuts, place - 3), before, after))
+                        .when(k % PLACES == after, key(before, after, F.get(cuts, place + 1)))
+                        .otherwise(k),
+                    )
+                    return F.struct(F.array_remove(cuts, cut).alias("cuts"), keys.alias("keys"))
+
+                return let(F.array_position(cuts, cut).cast("int"), at, STATE)
+
+            def merge(state: Column, _: Column) -> Column:
+                return let(
+                    F.array_min(state["keys"]),
+                    lambda lowest: F.when(lowest < NO_RANK * PLACES, without(state, lowest)).otherwise(state),
+                    STATE,
                 )
-                start = F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
-                end = F.aggregate(pairs, start, lambda state, _: self._merge(state))
-                return F.transform(end["pieces"], self.rank)
-
-            whole = self.rank(digits)
-            return F.when(whole.isNotNull(), F.array(whole)).otherwise(let(pieces, fold, "array<int>"))
 
-        return let(F.hex(F.encode(word, "UTF-8")), merged, "array<int>")
+            size = F.octet_length(digits) / 2
+            inner = F.sequence(F.lit(1), size.cast("int") - 1)
+            start = F.struct(
+                F.sequence(F.lit(0), size.cast("int")).alias("cuts"),
+                F.transform(inner, lambda i: key(i - 1, i, i + 1)).alias("keys"),
+            )
+            ids = let(
+                F.aggregate(inner, start, merge)["cuts"],
+                lambda cuts: F.transform(
+                    F.slice(cuts, 2, F.size(cuts) - 1), lambda end, i: rank(F.get(cuts, i), end)
+                ),
+                "array<int>",
+            )
+            return let(find(ranks, digits), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(ids), "array<int>")
+
+        digits = F.hex(F.encode(word, "UTF-8"))
+        return let(self.ranks, lambda ranks: let(digits, lambda d: merged(ranks, d), "array<int>"), "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
@@ -137,6 +174,6 @@ def token_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
     """
     codec = BytePairCodec(read_ranks(ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     rows = docs.select(F.col(id_col).alias("doc_id"), words(F.col(text_col)).alias("words"))
-    known = lookup(frequent_words(rows, codec), "array<int>")
-    ids = F.flatten(F.transform("words", lambda w: F.coalesce(known(w), codec.encode_word(w))))
+    known = slots(frequent_words(rows, codec), "array<int>")
+    ids = F.flatten(F.transform("words", lambda w: F.coalesce(find(known, w), codec.encode_word(w))))
     return rows.select("doc_id", ids.alias("ids")).select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))

@@ -59,13 +59,19 @@ def test_any_three_differing_bits_leave_a_block_key_equal():
         assert any(not changed & (k & (1 << 64) - 1) for k in keys)
 
 
-def test_byte_pairs_equal_the_library(docs):
+def test_byte_pairs_equal_the_library(spark, docs):
     import tiktoken
 
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
-    got = Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in byte_bpe.token_ids(docs).collect())
-    assert got == Counter((i, tuple(library.encode_ordinary(t)), t.encode()) for i, t in PLAIN)
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    # Made-up words: random letters, repeated pairs, and letters and numbers new to Unicode.
+    draw = random.Random(2)
+    odd = ["".join(draw.choices(letters, k=draw.randint(2, 40))) for letters in ("ab", "etaoin shr", "\u00e4\u4e2d\u6587z!") for _ in range(60)]
+    odd += ["\U00031350y \U000323AFz", "a\U0001E4F01", "!\u0870! ?\U000116D0", "x" * 700]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(None, t) for t in odd], "doc_id long, text string"))
+    got = Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in byte_bpe.token_ids(table).collect())
+    assert got == Counter((i, tuple(library.encode_ordinary(t)), t.encode()) for i, t in [*PLAIN, *((None, t) for t in odd)])
 
 
 @pytest.mark.parametrize("size", [400, 250])
