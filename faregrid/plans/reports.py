@@ -22,6 +22,7 @@ from faregrid.operators import (
     graph,
     learning,
     names,
+    price_levels,
     pricing,
     quality,
 )
@@ -313,6 +314,11 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.price_outliers(offers)
 
 
+def advertiser_price_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expensive each advertiser is for the same hotels as others."""
+    return price_levels.advertiser_price_levels(flatten.offers(searches(spark, tables_dir)))
+
+
 def advertiser_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and advertiser, the share of searches listing it."""
     return competition.advertiser_daily_coverage(searches(spark, tables_dir))
