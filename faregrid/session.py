@@ -25,17 +25,17 @@ def shared_dir(spark: SparkSession) -> str:
     tables and checkpoints survive the loss of any executor. A local session without the setting
     gets a new temporary folder; on a cluster the setting is required.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not spark.sparkContext.master.startswith("local["):
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and not context.getCheckpointDir():
+        if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
-        folder = tempfile.mkdtemp(prefix="faregrid-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="faregrid-"))
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
