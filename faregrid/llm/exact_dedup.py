@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import unused_name
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; a null text is empty."""
@@ -65,10 +67,11 @@ def without_exact_duplicates(
         .where("kept")
         .select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
     )
-    keyed = docs.withColumn("_kept_text", F.sha2(normalised(F.col(text_col)), 256))
-    same = keyed[id_col].eqNullSafe(kept["_kept_id"]) & (keyed["_kept_text"] == kept["_kept_text"])
+    digest = unused_name(docs, "_text_digest")
+    keyed = docs.withColumn(digest, F.sha2(normalised(F.col(text_col)), 256))
+    same = keyed[id_col].eqNullSafe(kept["_kept_id"]) & (keyed[digest] == kept["_kept_text"])
     return (
         keyed.join(kept, same, "left_semi")
-        .dropDuplicates([id_col, "_kept_text"])
+        .dropDuplicates([id_col, digest])
         .select(*docs.columns)
     )

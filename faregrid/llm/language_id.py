@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import unused_name
+
 FEATURES = 1 << 15
 LONGEST = 3
 UNDETERMINED = "und"
@@ -205,8 +207,11 @@ def languages(
 
 
 def with_known_language(docs: DataFrame, least_score: float = 0.35) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with probability ``least_score`` or more."""
-    model = learned(docs)
-    found = docs.withColumn("_language", predicted(F.col("text"), model, docs.sparkSession))
-    clear = (F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") >= least_score)
+    """The rows of ``docs`` whose text has a language, with probability ``least_score`` or more.
+
+    Rows with a null text go. Each row is judged by itself, so repeated ids and rows stay or go together.
+    """
+    model, language = learned(docs), unused_name(docs, "_language")
+    found = docs.withColumn(language, predicted(F.col("text"), model, docs.sparkSession))
+    clear = (F.col(language)["lang"] != UNDETERMINED) & (F.col(language)["score"] >= least_score)
     return found.where(clear).select(*docs.columns)

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.columns import unused_name
 from faregrid.session import written
 
 WINDOW = 400
@@ -257,8 +258,9 @@ def without(text: bytes, spans: Iterable[dict]) -> tuple[bytes, int]:
 
 def without_repeats(
     docs: DataFrame, text_col: str = "text", whole_characters: bool = False, window: int = WINDOW,
+    result_col: str = "repeats",
 ) -> DataFrame:
-    """``docs`` with the struct ``repeats``: ``kept``, the bytes that stay, ``n_bytes`` and ``n_spans``.
+    """``docs`` with the struct ``result_col``: ``kept``, the bytes that stay, ``n_bytes`` and ``n_spans``.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts anywhere else, in this text
     or another; every copy goes. Strings are judged on the input and never cross texts. A null text
@@ -267,7 +269,8 @@ def without_repeats(
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(text.alias("text")).select(text_key(F.col("text")).alias("key"), "text")
-    spans = written(repeated_spans(texts, window), "repeated-spans").withColumnsRenamed({"key": "_key", "spans": "_spans"})
+    own_key, key, found = (unused_name(docs, name) for name in ("_own_key", "_key", "_spans"))
+    spans = written(repeated_spans(texts, window), "repeated-spans").withColumnsRenamed({"key": key, "spans": found})
 
     @F.pandas_udf("kept binary, n_bytes long, n_spans long")
     def cut(texts, spans):
@@ -282,23 +285,24 @@ def without_repeats(
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_spans"])
 
     cut_once = cut.asNondeterministic()  # or later filters on its result would run it again
-    keyed = docs.withColumn("_own_key", text_key(text))
-    return keyed.join(spans, F.col("_own_key") == F.col("_key"), "left").select(
-        *docs.columns, cut_once(text, F.col("_spans")).alias("repeats")
+    keyed = docs.withColumn(own_key, text_key(text))
+    return keyed.join(spans, F.col(own_key) == F.col(key), "left").select(
+        *docs.columns, cut_once(text, F.col(found)).alias(result_col)
     )
 
 
 def documents_without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages of ``window`` bytes or more cut from ``text``; rows of which nothing is left go.
 
-    ``n_chars`` is counted anew.
+    ``n_chars`` is counted anew, if there is such a column. Null and empty texts stay as they are. Rows that
+    repeat a long text are all cut, since each holds a copy of the other.
     """
-    cut = without_repeats(docs, whole_characters=True, window=window).withColumn(
-        "text",
-        F.when(F.col("repeats.n_spans") > 0, F.col("repeats.kept").cast("string")).otherwise(F.col("text")),
-    )
-    return (
-        cut.where((F.col("text") != "") | (F.col("repeats.n_spans") == 0))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
+    result = unused_name(docs, "repeats")
+    repeats = F.col(result)
+    cut = without_repeats(docs, whole_characters=True, window=window, result_col=result).withColumn(
+        "text", F.when(repeats["n_spans"] > 0, repeats["kept"].cast("string")).otherwise(F.col("text"))
     )
+    left = cut.where((F.col("text") != "") | (repeats["n_spans"] == 0))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
