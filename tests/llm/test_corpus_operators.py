@@ -52,6 +52,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs):
     assert Counter((r.doc_id, r.component_id) for r in got) == expected
 
 
+def test_rows_per_block_key_are_never_broadcast(spark, tmp_path):
+    many = spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))
+    many.write.parquet(f"{tmp_path}/prints")  # judged by such a small file, all rows would be broadcast
+    links = simhash.linked_pairs(spark.read.parquet(f"{tmp_path}/prints"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_any_three_differing_bits_leave_a_block_key_equal():
     keys = simhash.block_keys(3)
     for bits in ((0, 1, 2), (0, 20, 40), (12, 13, 63), (5, 33, 62)):
