@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from faregrid.operators import history
+from faregrid.operators.flatten import flatten_offers
 from faregrid.operators.price_levels import advertiser_price_levels
-from faregrid.operators.quality import canonical_result
+from faregrid.operators.quality import canonical_result, clean_searches
 from faregrid.plans import migration, reports, sharing
 from faregrid.session import fresh_dir
 from faregrid.sources import versioned_table
 from faregrid.sources.nested_text import decode_lines, read_written_text, write_nested_text
+from faregrid.streaming import jobs
 
 
 def plain_history(offers):
@@ -49,6 +51,19 @@ def test_history_is_corrected_by_late_searches_in_any_order(spark, odd_dir):
         assert diff(history.read_price_history(spark, table).collect(), expected) == ""
 
 
+def test_small_landed_files_update_the_history_together(spark, small_dir):
+    landing, table, checkpoint = (fresh_dir(spark, name) for name in ("landing", "history", "checkpoint"))
+    lines = spark.read.parquet(f"{small_dir}/search_lines.parquet")
+    lines.repartition(6, "line_no").write.parquet(landing)
+    stream = jobs.line_stream(spark, landing, bytes_per_batch=1 << 30)
+    jobs.start_price_history(stream, table, checkpoint, {"availableNow": True}).awaitTermination()
+    assert versioned_table.latest(spark, table).number == 1
+    searches = clean_searches(decode_lines(lines, keep=[])).where("unix_time >= 1577836800 AND unix_time < 1893456000")
+    offers = flatten_offers(searches, keep=["unix_time"]).where("eurocents IS NOT NULL")
+    expected = list(plain_history(offers.select("advertiser", "hotelid", "unix_time", "eurocents").collect()))
+    assert diff(history.read_price_history(spark, table).collect(), expected) == ""
+
+
 def test_history_of_impossible_times(spark):
     rows = [(-10**12, 5), (1_700_000_000, 7), (10**13, 5), (10**13 + 1, 6)]
     hotels = "map(1, named_struct('advertisers', map('A', array(named_struct('eurocents', price, 'breakfast', true)))))"
