@@ -14,7 +14,7 @@ from faregrid.schema import (
     UNIX_TIME,
     USERID,
 )
-from faregrid.session import search_day
+from faregrid.session import search_day, written
 
 
 def clean_searches(staged: DataFrame) -> DataFrame:
@@ -74,16 +74,18 @@ def result_from_canonical(canonical: Column) -> Column:
 def dedupe_searches(searches: DataFrame) -> DataFrame:
     """One row per class of exactly equal stored rows.
 
-    Rows are grouped on their columns with the result in canonical form, a hash aggregation whose
-    map-side step collapses copies before the shuffle, so a row repeated very many times costs
-    one row per task. The result map is rebuilt from the canonical form: the same entries, in
-    key order.
+    A row whose hash no other row has is kept where it is. Only rows that share a hash are compared,
+    by all columns with the result in canonical form, so few rows are moved unless most are copies.
+    The result map is rebuilt from the canonical form: the same entries, in key order.
     """
-    keyed = searches.select(
-        USERID, UNIX_TIME, DAY, canonical_result(F.col(HOTELRESULTS)).alias("_canon")
-    )
-    distinct = keyed.distinct()
-    return distinct.select(
+    columns = [USERID, UNIX_TIME, DAY, "_canon"]
+    keyed = searches.select(USERID, UNIX_TIME, DAY, canonical_result(F.col(HOTELRESULTS)).alias("_canon"))
+    keyed = keyed.withColumn("_hash", F.xxhash64(*columns))
+    counts = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    shared = written(counts.where(F.col("_rows") > 1).select("_hash"), "shared-hashes")
+    single = keyed.join(shared, "_hash", "left_anti").select(*columns)
+    distinct = keyed.join(shared, "_hash", "left_semi").select(*columns).distinct()
+    return single.unionByName(distinct).select(
         USERID, UNIX_TIME, result_from_canonical(F.col("_canon")).alias(HOTELRESULTS), DAY
     )
 

@@ -44,3 +44,9 @@ def test_dedupe_ignores_entry_order_and_keeps_null_apart_from_empty(spark):
     maps = [r.hotelresults for r in out.where(F.col("unix_time") == 1).collect()]
     assert sum(m is None for m in maps) == 1
     assert sum(m == {} for m in maps) == 1
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark, small_dir):
+    plan = reports.dedupe_searches(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the rows that share a hash
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
