@@ -51,6 +51,12 @@ def test_history_is_corrected_by_late_searches_in_any_order(spark, odd_dir):
         assert diff(history.read_price_history(spark, table).collect(), expected) == ""
 
 
+def test_prices_are_shuffled_once_to_form_a_days_history(spark, small_dir):
+    searches = spark.read.parquet(f"{small_dir}/search_results.parquet")
+    rows = history.unchanged_within_days(history.sightings(searches))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_small_landed_files_update_the_history_together(spark, small_dir):
     landing, table, checkpoint = (fresh_dir(spark, name) for name in ("landing", "history", "checkpoint"))
     lines = spark.read.parquet(f"{small_dir}/search_lines.parquet")
