@@ -9,13 +9,14 @@ import sys
 import textwrap
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faregrid.llm import (
     byte_bpe, exact_dedup, language_id, license_scan, order_minhash, packing, simhash, suffix_dedup,
-    token_counts, url_filter,
+    token_counts, tokens, url_filter,
 )
 from faregrid.llm.tokens import WordEncoder, tokenizer_file
 
@@ -107,6 +108,15 @@ def test_pipeline_cuts_passages_of_51_words(spark):
     assert got == {1: f"{own[0]}.{own[1]}", 2: f"{own[2]};{own[3]}"}
 
 
+def test_words_in_use_are_learnt_once(monkeypatch):
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 20)
+    learnt = []
+    words = tokens.Remembered(lambda new: [learnt.append(w) or w for w in new])
+    for i in range(100):
+        assert words.join([b"often", b"%d" % i, b"often"]) == b"often%doften" % i
+    assert learnt.count(b"often") == 1 and len(words.known) + len(words.older) <= 24
+
+
 def test_packing_is_whole_and_best_fit(docs):
     encoder, capacity = WordEncoder(tokenizer_file("word_bpe_49k.json")), 64
     whole = [len(encoder.encode(t.encode())) // 4 + 1 for _, t in PLAIN]
