@@ -117,6 +117,28 @@ def test_words_in_use_are_learnt_once(monkeypatch):
     assert learnt.count(b"often") == 1 and len(words.known) + len(words.older) <= 24
 
 
+def test_byte_pairs_split_every_character_like_the_library():
+    import tiktoken
+
+    contents = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    pairs = byte_bpe.BytePairCodec(byte_bpe.read_ranks(contents))
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=pairs.ranks, special_tokens={})
+    # Beside a letter, a number and a sign: the last byte of some characters would merge with "a".
+    for first in range(0, 0x110000, 64):
+        near = "".join(f"a{c}a1{c}1!{c}! {c} " for c in map(chr, range(first, first + 64)) if not "\ud800" <= c <= "\udfff")
+        assert np.frombuffer(pairs.encode(near), np.int32).tolist() == library.encode_ordinary(near)
+
+
+def test_byte_pairs_merge_long_words_quickly():
+    import tiktoken
+
+    pairs = byte_bpe.BytePairCodec(byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=pairs.ranks, special_tokens={})
+    word = "".join(random.Random(3).choices("etaoinshr", k=100_000))  # made up; quadratic work would take hours
+    assert pairs.merge(word.encode()) == library.encode_ordinary(word)
+
+
 def test_packing_is_whole_and_best_fit(docs):
     encoder, capacity = WordEncoder(tokenizer_file("word_bpe_49k.json")), 64
     whole = [len(encoder.encode(t.encode())) // 4 + 1 for _, t in PLAIN]
