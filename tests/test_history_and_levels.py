@@ -153,6 +153,28 @@ def test_migration_notices_changed_rows(spark, small_dir):
             migration.require_equal_days(changed, stored)
 
 
+def test_migration_decodes_again_only_days_with_malformed_lines(spark, small_dir, monkeypatch):
+    text = fresh_dir(spark, "old-text")
+    write_nested_text(reports.searches(spark, small_dir), text)
+    # Made-up line whose time is no number: it is stored as NULL, which is written differently.
+    bad = spark.createDataFrame([("u1\x01soon\x01", "2001-01-01")], "value string, date_of_search string")
+    bad.write.mode("append").partitionBy("date_of_search").text(text)
+    digests, compared = migration.day_digests, []
+
+    def noted(rows):
+        compared.append([r.date_of_search for r in rows.collect()])
+        return digests(rows)
+
+    monkeypatch.setattr(migration, "day_digests", noted)
+    table = fresh_dir(spark, "migrated")
+    migration.migrate_text_table(spark, text, table, days_at_once=1000)
+    assert compared == [["2001-01-01"]] * 2
+    lines = read_written_text(spark, text)
+    assert diff(comparable(versioned_table.read(spark, table)), comparable(decode_lines(lines))) == ""
+    with pytest.raises(ValueError, match="on 2001-01-01$"):
+        migration.require_equal_days(versioned_table.read(spark, table).where("date_of_search > '2001-01-01'"), lines)
+
+
 def test_shared_copy_has_keyed_tokens_and_all_else_unchanged(spark, odd_dir):
     stored, key, out = reports.searches(spark, odd_dir), b"made up for this test", fresh_dir(spark, "shared")
     sharing.share_searches(stored, out, key)
