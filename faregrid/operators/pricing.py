@@ -1,7 +1,7 @@
 """Cheapest prices per advertiser and hotel, in the aggregate and the ranked forms.
 
 Hot pairs are expected: a popular hotel listed by a big advertiser can carry a large share of all
-offers. No operator here therefore sorts raw offers by pair. Offers are first counted per
+offers. No operator here therefore sorts the raw offers of such a pair. Offers are first counted per
 (pair, price) with map-side partial aggregation, which bounds what any one task receives by the
 number of distinct prices of a pair rather than by its offers; ranks and first-rank rows are
 then derived from those counts.
@@ -20,6 +20,9 @@ PAIR = ["advertiser", "hotelid"]
 # chunks that are spread over tasks before they are expanded.
 EXPANSION_CHUNK = 100_000
 
+# Offers of one hotel that a single task still sorts.
+BUSY_HOTEL = 1_000_000
+
 # Sort key standing for a NULL price: below every int price.
 NULL_FIRST_KEY = -(2**63)
 
@@ -105,8 +108,26 @@ def price_ranks(offers: DataFrame) -> DataFrame:
 def rank_offers(flat: DataFrame) -> DataFrame:
     """Every offer with its rank by ascending price (NULL first) within advertiser and hotel.
 
-    Ties share a rank and the next rank leaves a gap. Offers are joined to the per-price ranks on
-    the pair and a NULL-safe price match; adaptive execution splits a skewed join key.
+    Ties share a rank and the next rank leaves a gap. Offers are shuffled once, by hotel: the offers that
+    a search lists for a hotel then travel side by side, and what they have in common compresses well.
+    Hotels with more than ``BUSY_HOTEL`` offers would keep one task busy, so their offers get their ranks
+    from per-price counts.
+    """
+    sizes = flat.groupBy("hotelid").agg(F.count(F.lit(1)).alias("n"))
+    busy = [r["hotelid"] for r in sizes.where(F.col("n") > BUSY_HOTEL).select("hotelid").collect()]
+    by_price = Window.partitionBy("hotelid", "advertiser").orderBy(F.col("eurocents").asc_nulls_first())
+    if not busy:
+        return flat.repartition("hotelid").select("*", F.rank().over(by_price).alias("rank"))
+    is_busy = F.coalesce(F.col("hotelid").isin(busy), F.lit(False))
+    ranked = flat.where(~is_busy).repartition("hotelid").select("*", F.rank().over(by_price).alias("rank"))
+    return ranked.unionByName(_rank_by_counts(flat.where(is_busy)))
+
+
+def _rank_by_counts(flat: DataFrame) -> DataFrame:
+    """Like :func:`rank_offers`, without sorting a hotel's offers in one task.
+
+    Offers are joined to the per-price ranks on the pair and a NULL-safe price match; adaptive execution
+    splits a skewed join key.
     """
     ranks = price_ranks(flat).select(
         F.col("advertiser").alias("_advertiser"),

@@ -61,6 +61,25 @@ def test_rank_window_runs_over_distinct_prices(spark, small_dir):
     assert "partial_count" in window_input
 
 
+def test_ranked_offers_are_shuffled_once_by_hotel(spark, small_dir):
+    offers = flatten.flatten_offers(reports.searches(spark, small_dir))
+    plan = _plan(pricing.rank_offers(offers))
+    assert plan.count("Exchange hashpartitioning(hotelid") == plan.count("Exchange") == 1
+    assert "Join" not in plan
+
+
+def test_busy_hotels_are_ranked_by_counts(spark, monkeypatch):
+    rows = [("A", 1, price) for price in (5, 5, None, 7, 6)] + [("B", 1, 4), ("A", 2, 9), ("A", 2, 9), ("A", 2, 10)]
+    offers = spark.createDataFrame(rows, "advertiser string, hotelid int, eurocents int")
+    monkeypatch.setattr(pricing, "BUSY_HOTEL", 3)
+    ranked = pricing.rank_offers(offers)
+    assert "partial_count" in _plan(ranked)
+    assert sorted((r.hotelid, r.advertiser, r["rank"], r.eurocents or 0) for r in ranked.collect()) == [
+        (1, "A", 1, 0), (1, "A", 2, 5), (1, "A", 2, 5), (1, "A", 4, 6), (1, "A", 5, 7), (1, "B", 1, 4),
+        (2, "A", 1, 9), (2, "A", 1, 9), (2, "A", 3, 10),
+    ]
+
+
 def test_grouped_lists_pre_aggregate_before_shuffle(spark, small_dir):
     plan = _plan(breakfast.breakfast_prices_grouped(reports.searches(spark, small_dir)))
     assert "partial_min" in plan
